@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens import session as S
-from offerlens.operators import checks, cleaning, encoding, labeling, reporting, splitting
+from offerlens.operators import (checks, cleaning, encoding, features, labeling, profiling,
+                                 reporting, splitting)
 from offerlens.plans.feature_build import FeatureBuild
 from offerlens.sources import tables
 from offerlens.sources.store import TableStore
@@ -218,3 +219,75 @@ def customer_spend_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def view_delay_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Viewed offers per whole day of delay before the first view."""
     return reporting.view_delay_histogram(_build(spark, data_dir, save=False).examples)
+
+
+# profiles -----------------------------------------------------------------
+
+def _sources(spark: SparkSession, data_dir: str, names) -> dict[str, DataFrame]:
+    return {n: tables.read_source(spark, data_dir, n) for n in names}
+
+
+def null_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values per column of the offer, customer and event tables."""
+    return profiling.null_counts(_sources(spark, data_dir, ["portfolio", "profiles", "transcript"]))
+
+
+def column_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filled, null and distinct values per scalar column of the four source tables."""
+    return profiling.column_profile(
+        _sources(spark, data_dir, ["portfolio", "profiles", "transcript", "event_feed"]))
+
+
+def value_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Level frequencies of offer type, cleaned gender and event name."""
+    build = _build(spark, data_dir, save=False)
+    return profiling.value_counts([("portfolio", build.portfolio, "offer_type"),
+                                   ("profiles", build.clean_customers, "gender"),
+                                   ("transcript", build.transcript, "event")])
+
+
+def numeric_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten equal-width bins of customer age and income and of purchase amounts."""
+    build = _build(spark, data_dir, save=False)
+    return profiling.numeric_histogram([("profiles", build.clean_customers, "age"),
+                                        ("profiles", build.clean_customers, "income"),
+                                        ("transcript", build.clean_events, "amount")])
+
+
+def amount_threshold_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw purchase amounts below 50 and at or above 50."""
+    return profiling.amount_threshold_counts(tables.read_transcript(spark, data_dir))
+
+
+def correlation_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlations within the clean offer and clean customer tables."""
+    build = _build(spark, data_dir, save=False)
+    offers = profiling.correlation_matrix("portfolio", build.clean_offers, profiling.OFFER_NUMERIC)
+    customers = profiling.correlation_matrix("profiles", build.clean_customers,
+                                             profiling.CUSTOMER_NUMERIC)
+    return offers.unionByName(customers)
+
+
+def prune_correlated_columns_job(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Offer columns kept or dropped for strong correlation with a kept column."""
+    build = _build(spark, data_dir, save=False)
+    corr = profiling.correlation_matrix("portfolio", build.clean_offers, profiling.OFFER_NUMERIC)
+    return profiling.prune_correlated(corr, threshold=threshold)
+
+
+def prune_constant_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer columns that carry a single value over the catalog."""
+    build = _build(spark, data_dir, save=False)
+    flags = cleaning.clean_offers(build.portfolio, cleaning.ALL_CHANNELS).select("id", *cleaning.ALL_CHANNELS)
+    return profiling.prune_constant(flags, features.offer_history(build.training))
+
+
+def approx_amount_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate deciles of clean purchase amounts."""
+    events = _build(spark, data_dir, save=False).clean_events
+    return profiling.approx_quantiles(events.where(F.col("amount").isNotNull()), "amount")
+
+
+def approx_reach_by_offer_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct receivers and viewers per offer."""
+    return profiling.approx_reach_by_offer(tables.read_transcript(spark, data_dir))
