@@ -75,3 +75,7 @@ SELECT person, event, "time", value['offer id'] AS offer_id,
             THEN CAST(TRY_CAST(value['amount'] AS DECIMAL(38, 10)) AS DOUBLE) END AS amount
 FROM transcript
 """
+
+PREVIEW_CUSTOMERS_SQL = f"""
+SELECT * FROM ({CLEAN_CUSTOMERS_SQL}) ORDER BY id LIMIT 5
+"""

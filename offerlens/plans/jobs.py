@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens import session as S
-from offerlens.operators import (checks, cleaning, encoding, features, labeling, profiling,
-                                 reporting, splitting)
+from offerlens.ml import evaluation
+from offerlens.operators import (checks, cleaning, encoding, features, labeling, merging,
+                                 profiling, reporting, sampling, splitting)
 from offerlens.plans.feature_build import FeatureBuild
-from offerlens.sources import tables
+from offerlens.sources import feed, schemas, tables
+from offerlens.sources import store as store_mod
 from offerlens.sources.store import TableStore
 
 
@@ -291,3 +293,107 @@ def approx_amount_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame
 def approx_reach_by_offer_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct receivers and viewers per offer."""
     return profiling.approx_reach_by_offer(tables.read_transcript(spark, data_dir))
+
+
+# sources and sinks --------------------------------------------------------
+
+def load_event_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid feed events; invalid lines are saved as ``feed_quarantine`` with a reason."""
+    valid, bad = feed.load_event_feed(tables.read_event_feed(spark, data_dir))
+    store = session_store(spark)
+    store.save(bad, "feed_quarantine")
+    return store.save(valid, "feed_events")
+
+
+def merge_event_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean log with the feed's new events merged in, saved as ``merged_events``
+    (replacing the old version atomically); invalid feed lines are quarantined."""
+    store = session_store(spark)
+    valid, bad = feed.load_event_feed(tables.read_event_feed(spark, data_dir))
+    store.save(bad, "feed_quarantine")
+    base = merging.log_rows(tables.read_transcript(spark, data_dir))
+    merged = store.save(merging.merge_feed(base, valid), "merged_events")
+    return merged.select(*merging.MERGED_COLUMNS)
+
+
+def write_clean_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the clean customers as headed CSV (twice, replacing) and read them back."""
+    customers = _build(spark, data_dir, save=False).clean_customers
+    folder = S.new_work_dir(spark, "clean_customers_csv")
+    store_mod.write_headed_csv(customers, folder)
+    store_mod.write_headed_csv(customers, folder)
+    return store_mod.read_headed_csv(spark, folder, schemas.CLEAN_CUSTOMERS, drop_blank_header=False)
+
+
+def save_named_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the clean offers twice under one name and read the table back by name."""
+    offers = cleaning.clean_offers(tables.read_portfolio(spark, data_dir))
+    store = session_store(spark)
+    store.save(offers, "clean_offers")
+    store.save(offers, "clean_offers")
+    store.load("clean_offers")
+    return spark.table("clean_offers")
+
+
+# Per offer type, the share of received offers viewed among training rows.
+DEFAULT_TABLE_SQL = """
+SELECT o.offer_type, COUNT(*) AS examples, AVG(s.label) AS view_rate,
+       COUNT(DISTINCT s.person) AS customers
+FROM examples_split s JOIN clean_offers o ON s.offer_id = o.id
+WHERE s.training_label = 1
+GROUP BY o.offer_type
+"""
+
+
+def sql_over_tables_job(spark: SparkSession, data_dir: str, query: str = DEFAULT_TABLE_SQL) -> DataFrame:
+    """Save the clean and labeled tables, then run caller-written SQL over them."""
+    build = _build(spark, data_dir)
+    _ = (build.clean_offers, build.clean_customers, build.clean_events, build.examples)
+    build.save_split_tables()
+    names = ["clean_offers", "clean_customers", "clean_events", "examples", "examples_split",
+             "cutoffs", "training", "testing"]
+    return build.store.sql(query, names)
+
+
+def preview_rows_job(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The first ``n`` clean customers by id."""
+    return _build(spark, data_dir, save=False).clean_customers.orderBy("id").limit(n)
+
+
+# splits and metrics -------------------------------------------------------
+
+def _training(spark: SparkSession, data_dir: str) -> DataFrame:
+    return splitting.training_rows(_build(spark, data_dir, save=False).split)
+
+
+def random_split_job(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Seeded 70/30 train/validation split of the training examples."""
+    return sampling.random_split(_training(spark, data_dir), seed=seed).select(
+        "person", "offer_id", "received_time", "split")
+
+
+def stratified_split_job(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Seeded split with exactly 30% of each label class in validation."""
+    return sampling.stratified_split(_training(spark, data_dir), seed=seed).select(
+        "person", "offer_id", "received_time", "label", "split")
+
+
+def kfold_assign_job(spark: SparkSession, data_dir: str, k: int = 5, seed: int = 0) -> DataFrame:
+    """Five label-balanced folds of the training examples."""
+    return sampling.kfold_assign(_training(spark, data_dir), k=k, seed=seed).select(
+        "person", "offer_id", "received_time", "label", "fold")
+
+
+def normalized_entropy_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NE of the per-offer view-rate baseline on training and test rows."""
+    scored = evaluation.offer_rate_baseline(_build(spark, data_dir, save=False).split)
+    scored = scored.withColumn("split", F.when(F.col("training_label") == 1, "train").otherwise("test"))
+    return evaluation.normalized_entropy(scored, group_cols=["split"]).select(
+        "split", "rows", "base_rate", "log_loss", "entropy", "ne")
+
+
+def threshold_predict_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """0/1 predictions of the per-offer view-rate baseline."""
+    scored = evaluation.offer_rate_baseline(_build(spark, data_dir, save=False).split)
+    return scored.select("person", "offer_id", "received_time", "probability",
+                         evaluation.predict(F.col("probability")).alias("prediction"))
