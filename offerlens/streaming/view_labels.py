@@ -15,7 +15,6 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from offerlens.operators import labeling
