@@ -63,11 +63,16 @@ def check_feature_coverage(portfolio: DataFrame, training: DataFrame) -> DataFra
 
 
 def _join_row(name: str, left: DataFrame, key: str, right: DataFrame, right_key: str):
-    right_ids = right.groupBy(right_key).agg(F.count(F.lit(1)).alias("_n"))
-    before = left.count()
-    after = left.join(right.select(F.col(right_key).alias(key)), key).count()
-    orphans = left.join(right_ids.select(F.col(right_key).alias(key)), key, "left_anti").count()
+    """One pass over ``left`` gives rows before and after the inner join and
+    the orphans; the right side's key counts give the duplicate keys."""
+    right_ids = right.groupBy(F.col(right_key).alias(key)).agg(F.count(F.lit(1)).alias("_n"))
+    row = (left.select(key).join(right_ids, key, "left")
+           .agg(F.count(F.lit(1)).alias("before"),
+                F.coalesce(F.sum("_n"), F.lit(0)).alias("after"),
+                F.count_if(F.col("_n").isNull()).alias("orphans"))
+           .first())
     duplicates = right_ids.where("_n > 1").count()
+    before, after, orphans = int(row["before"]), int(row["after"]), int(row["orphans"])
     passed = before == after and orphans == 0 and duplicates == 0
     return (name, before, after, orphans, duplicates, passed)
 

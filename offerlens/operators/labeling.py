@@ -42,7 +42,10 @@ def label_examples(transcript: DataFrame) -> DataFrame:
     the receipt hour; ``duration_view`` is the earliest such view hour minus
     the receipt hour, null without one.  Null offers or hours never match.
     """
-    hours = offer_hours(transcript)
+    # After pre-aggregation a person has at most one row per offer and hour,
+    # so partitioning by person alone is safe, and it also serves the
+    # per-person cutoff window of the time split without another shuffle.
+    hours = offer_hours(transcript).repartition("person")
     # Descending order makes "at or after" a growing frame; a range frame
     # includes a view in the same hour as the receipt.
     later = (Window.partitionBy("person", "offer_id").orderBy(F.col("time").desc())

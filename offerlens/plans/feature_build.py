@@ -25,12 +25,15 @@ class FeatureBuild:
     """Stages from raw offers, customers and events to the feature table."""
 
     def __init__(self, spark: SparkSession, data_dir: str, store: TableStore | None = None,
-                 resume: bool = False, strict: bool = False):
+                 resume: bool = False, strict: bool = False, save_clean: bool = False):
         self.spark = spark
         self.data_dir = data_dir
         self.store = store
         self.resume = resume
         self.strict = strict
+        # The clean tables are cheap projections of the sources; they are
+        # saved only when asked for, since the clean log is as large as the log.
+        self.save_clean = save_clean
         self.fill_values: dict | None = None
 
     # sources -----------------------------------------------------------
@@ -46,8 +49,8 @@ class FeatureBuild:
     def transcript(self) -> DataFrame:
         return tables.read_transcript(self.spark, self.data_dir)
 
-    def _stage(self, name: str, build) -> DataFrame:
-        if self.store is None:
+    def _stage(self, name: str, build, save: bool = True) -> DataFrame:
+        if self.store is None or not save:
             return build()
         if self.resume and self.store.exists(name):
             log.info("stage %s already saved, reusing it", name)
@@ -57,15 +60,18 @@ class FeatureBuild:
     # cleaning ------------------------------------------------------------
     @cached_property
     def clean_offers(self) -> DataFrame:
-        return self._stage("clean_offers", lambda: cleaning.clean_offers(self.portfolio))
+        return self._stage("clean_offers", lambda: cleaning.clean_offers(self.portfolio),
+                           self.save_clean)
 
     @cached_property
     def clean_customers(self) -> DataFrame:
-        return self._stage("clean_customers", lambda: cleaning.clean_customers(self.profiles))
+        return self._stage("clean_customers", lambda: cleaning.clean_customers(self.profiles),
+                           self.save_clean)
 
     @cached_property
     def clean_events(self) -> DataFrame:
-        return self._stage("clean_events", lambda: cleaning.clean_events(self.transcript))
+        return self._stage("clean_events", lambda: cleaning.clean_events(self.transcript),
+                           self.save_clean)
 
     # labeling and split --------------------------------------------------
     @cached_property
@@ -82,15 +88,18 @@ class FeatureBuild:
 
     @cached_property
     def training(self) -> DataFrame:
-        return self._stage("training", lambda: splitting.training_rows(self.split))
+        return splitting.training_rows(self.split)
 
     @cached_property
     def testing(self) -> DataFrame:
-        return self._stage("testing", lambda: splitting.test_rows(self.split))
+        return splitting.test_rows(self.split)
 
     def save_split_tables(self) -> None:
         """Save the split, cutoffs, training and test rows as named tables."""
-        _ = (self.split, self.cutoffs, self.training, self.testing)
+        _ = self.cutoffs
+        for name, rows in (("training", self.training), ("testing", self.testing)):
+            if self.store is not None and not (self.resume and self.store.exists(name)):
+                self.store.save(rows, name)
 
     # features ------------------------------------------------------------
     @cached_property

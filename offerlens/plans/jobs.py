@@ -26,25 +26,27 @@ def session_store(spark: SparkSession) -> TableStore:
     return TableStore(spark, f"{S.session_root(spark)}/tables")
 
 
-def _build(spark: SparkSession, data_dir: str, save: bool = True) -> FeatureBuild:
-    return FeatureBuild(spark, data_dir, session_store(spark) if save else None)
+def _build(spark: SparkSession, data_dir: str, save: bool = True,
+           save_clean: bool = False) -> FeatureBuild:
+    return FeatureBuild(spark, data_dir, session_store(spark) if save else None,
+                        save_clean=save_clean)
 
 
 # cleaning -----------------------------------------------------------------
 
 def clean_offers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat offer catalog with 0/1 channel flags, saved as ``clean_offers``."""
-    return _build(spark, data_dir).clean_offers
+    return _build(spark, data_dir, save_clean=True).clean_offers
 
 
 def clean_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean customer profiles, saved as ``clean_customers``."""
-    return _build(spark, data_dir).clean_customers
+    return _build(spark, data_dir, save_clean=True).clean_customers
 
 
 def clean_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flat event log with offer id and capped amount, saved as ``clean_events``."""
-    return _build(spark, data_dir).clean_events
+    return _build(spark, data_dir, save_clean=True).clean_events
 
 
 # labeling and split -------------------------------------------------------
@@ -70,9 +72,13 @@ def temporal_split_job(spark: SparkSession, data_dir: str) -> DataFrame:
     and reports the split checks."""
     build = _build(spark, data_dir)
     build.save_split_tables()
-    report = checks.data_quality_report(
-        build.label_count_check(), build.train_share_check(), build.entity_coverage_check(),
-        build.feature_coverage_check(), build.join_cardinality_check())
+    rows, examples = build.split.count(), build.examples.count()
+    join_check = spark.createDataFrame([("cutoff_join", rows, examples, rows == examples)],
+                                       checks.CHECK_SCHEMA_LONG)
+    report = (join_check.select("check", *[F.col(c).cast("double") for c in ("observed", "expected")], "passed")
+              .unionByName(build.train_share_check())
+              .unionByName(build.entity_coverage_check().select(
+                  "check", F.col("observed").cast("double"), F.col("expected").cast("double"), "passed")))
     session_store(spark).save(report, "split_checks")
     return build.split
 
@@ -116,8 +122,9 @@ def check_join_cardinality_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def data_quality_report_job(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """All checks of the feature build in one table; strict mode raises on failure."""
-    build = _build(spark, data_dir, save=False)
+    """All checks of the feature build in one table; strict mode raises on failure.
+    The labeled examples and the split are saved once and shared by the checks."""
+    build = _build(spark, data_dir)
     build.strict = strict
     return build.quality_report()
 
@@ -347,7 +354,7 @@ GROUP BY o.offer_type
 
 def sql_over_tables_job(spark: SparkSession, data_dir: str, query: str = DEFAULT_TABLE_SQL) -> DataFrame:
     """Save the clean and labeled tables, then run caller-written SQL over them."""
-    build = _build(spark, data_dir)
+    build = _build(spark, data_dir, save_clean=True)
     _ = (build.clean_offers, build.clean_customers, build.clean_events, build.examples)
     build.save_split_tables()
     names = ["clean_offers", "clean_customers", "clean_events", "examples", "examples_split",

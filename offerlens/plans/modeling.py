@@ -52,6 +52,9 @@ class ModelRun:
         self.root = root or f"{S.session_root(spark)}/data-{_digest(data_dir)}"
         self.store = TableStore(spark, f"{self.root}/tables")
         self.build = FeatureBuild(spark, data_dir, self.store, resume=resume)
+
+    def save_clean_tables(self) -> None:
+        self.build.save_clean = True
         self.feature_names = list(features.MODEL_FEATURES_WITH_DELAY if use_delay
                                   else features.MODEL_FEATURES)
         self._files = _Files(spark)
@@ -313,6 +316,7 @@ def offer_view_run(spark: SparkSession, data_dir: str, root: str, strict: bool =
     run = ModelRun(spark, data_dir, settings=settings, root=root, resume=True)
     build = run.build
     build.strict = strict
+    run.save_clean_tables()
     _ = (build.clean_offers, build.clean_customers, build.clean_events, build.examples)
     build.save_split_tables()
     if not run.store.exists("quality_report"):

@@ -2,9 +2,10 @@
 
 Two streaming queries read the same feed source:
 
-* valid lines are deduplicated by their exact text with per-line state
-  (``applyInPandasWithState``), keeping the copy with the lowest ``feed_id``,
-  and upserted into the clean event table;
+* valid lines are deduplicated by their exact text: a streaming aggregation
+  keeps, per digest of the line, the copy with the lowest ``feed_id`` in
+  Spark's state store and emits a line again only when a lower copy arrives;
+  the emitted rows are upserted into the clean event table;
 * invalid lines go to the quarantine with their reason.
 
 Both write through idempotent per-batch folders and keep their progress in a
@@ -15,12 +16,8 @@ feed is cut into batches.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from offerlens.functions import columns as C
 from offerlens.operators import cleaning
@@ -29,7 +26,6 @@ from offerlens.streaming.changelog import ChangelogTable
 
 EVENT_SCHEMA = ("line_key string, feed_id bigint, received_at timestamp_ntz, person string, "
                 "event string, time bigint, offer_id string, amount double")
-STATE_SCHEMA = "feed_id bigint"
 QUARANTINE_SCHEMA = "feed_id bigint, received_at timestamp_ntz, line string, reason string"
 
 
@@ -44,17 +40,6 @@ def clean_feed_events(parsed: DataFrame) -> DataFrame:
                      cleaning.MAX_AMOUNT).alias("amount"))
 
 
-def _first_copy(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit a line's row when first seen, or again when a lower feed_id arrives."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    best = rows.loc[[rows["feed_id"].idxmin()]]
-    known = state.get[0] if state.exists else None
-    lowest = int(best["feed_id"].iloc[0])
-    if known is None or lowest < known:
-        state.update((lowest,))
-        yield best
-
-
 def start(source: DataFrame, out_dir: str, available_now: bool = True):
     """Start both queries on the streaming feed ``source``; returns them."""
     spark = source.sparkSession
@@ -62,11 +47,14 @@ def start(source: DataFrame, out_dir: str, available_now: bool = True):
     events = ChangelogTable(spark, f"{out_dir}/events", ["line_key"], EVENT_SCHEMA)
     bad = ChangelogTable(spark, f"{out_dir}/quarantine", ["feed_id"], QUARANTINE_SCHEMA)
 
-    deduped = (clean_feed_events(parsed).groupBy("line_key")
-               .applyInPandasWithState(_first_copy, EVENT_SCHEMA, STATE_SCHEMA, "append",
-                                       GroupStateTimeout.NoTimeout))
+    events_df = clean_feed_events(parsed)
+    values = [c for c in events_df.columns if c != "line_key"]
+    deduped = (events_df.groupBy("line_key")
+               .agg(F.min_by(F.struct(*values), F.col("feed_id")).alias("first"))
+               .select("line_key", "first.*"))
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
-    q_events = (deduped.writeStream.foreachBatch(lambda df, i: events.write_batch(df, i))
+    q_events = (deduped.writeStream.outputMode("update")
+                .foreachBatch(lambda df, i: events.write_batch(df, i))
                 .option("checkpointLocation", f"{out_dir}/_checkpoints/events")
                 .trigger(**trigger).start())
     q_bad = (feed.quarantine(parsed).writeStream.foreachBatch(lambda df, i: bad.write_batch(df, i))

@@ -1,21 +1,18 @@
 """Offer-view labels kept current as the event log streams in.
 
-State is kept per (person, offer): the distinct receipt hours and view hours
-seen so far.  Hours are whole, so a key's state is bounded by the hours of
-the log however many rows it receives.  When a batch touches a key, the
-labels of its receipts are recomputed and the ones that changed (a first
-view arriving late, or a new receipt) are upserted into the label table.
-Views may arrive before or after their receipt, in any batch.
+A streaming aggregation keeps, per (person, offer), the set of distinct
+receipt hours and view hours seen so far in Spark's state store.  Hours are
+whole, so a key's state is bounded by the hours of the log however many rows
+it receives.  In update mode each micro-batch emits the keys it touched with
+their full hour sets; their receipts are labeled with array functions (the
+earliest view at or after each receipt hour) and upserted into the label
+table.  Views may arrive before or after their receipt, in any batch.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import functions as F
 
 from offerlens.operators import labeling
 from offerlens.sources import schemas
@@ -23,51 +20,40 @@ from offerlens.streaming.changelog import ChangelogTable
 
 KEYS = ["person", "offer_id", "received_time"]
 LABEL_SCHEMA = "person string, offer_id string, received_time bigint, duration_view bigint, label int"
-STATE_SCHEMA = "receipts array<bigint>, views array<bigint>, null_receipt boolean"
-
-
-def _labels(receipts, views) -> dict:
-    ordered = sorted(views)
-    out = {}
-    for r in receipts:
-        i = bisect_left(ordered, r)
-        out[r] = (ordered[i] - r, 1) if i < len(ordered) else (None, 0)
-    return out
-
-
-def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    person, offer = key
-    rows = pd.concat(list(batches), ignore_index=True)
-    old_r, old_v, had_null = state.get if state.exists else ([], [], False)
-    old_r, old_v = [int(x) for x in (old_r or [])], [int(x) for x in (old_v or [])]
-    timed = rows[rows["time"].notna()]
-    receipts = set(old_r) | {int(t) for t in timed.loc[timed["is_receipt"], "time"]}
-    views = set(old_v)
-    if offer is not None:
-        views |= {int(t) for t in timed.loc[timed["is_view"], "time"]}
-    before = _labels(old_r, old_v if offer is not None else [])
-    after = _labels(receipts, views if offer is not None else [])
-    out = [(person, offer, r, d, lab) for r, (d, lab) in after.items() if before.get(r) != (d, lab)]
-    null_now = bool((rows["is_receipt"] & rows["time"].isna()).any())
-    if null_now and not had_null:
-        out.append((person, offer, None, None, 0))
-    state.update((sorted(receipts), sorted(views), bool(had_null or null_now)))
-    if out:
-        frame = pd.DataFrame(out, columns=["person", "offer_id", "received_time", "duration_view", "label"])
-        yield frame.astype({"received_time": "Int64", "duration_view": "Int64", "label": "int32"})
+
+
+def hour_sets(events: DataFrame) -> DataFrame:
+    """Per (person, offer): distinct receipt hours, matchable view hours and
+    whether a receipt without an hour was seen."""
+    receipt = F.when(F.col("is_receipt") & F.col("time").isNotNull(), F.col("time"))
+    view = F.when(F.col("is_view") & F.col("time").isNotNull() & F.col("offer_id").isNotNull(),
+                  F.col("time"))
+    return (events.groupBy("person", "offer_id")
+            .agg(F.collect_set(receipt).alias("receipts"), F.collect_set(view).alias("views"),
+                 F.max(F.col("is_receipt") & F.col("time").isNull()).alias("null_receipt")))
+
+
+def labels_of(sets: DataFrame) -> DataFrame:
+    """Label rows for every receipt of the given keys."""
+    first_view = F.array_min(F.filter(F.col("views"), lambda v: v >= F.col("r")))
+    timed = (sets.select("person", "offer_id", "views", F.explode("receipts").alias("r"))
+             .select("person", "offer_id", F.col("r").alias("received_time"),
+                     (first_view - F.col("r")).alias("duration_view")))
+    untimed = (sets.where("null_receipt")
+               .select("person", "offer_id", F.lit(None).cast("bigint").alias("received_time"),
+                       F.lit(None).cast("bigint").alias("duration_view")))
+    return (timed.unionByName(untimed)
+            .withColumn("label", F.col("duration_view").isNotNull().cast("int")))
 
 
 def start(source: DataFrame, out_dir: str, available_now: bool = True):
     """Start the label stream over a streaming event log ``source``."""
     spark = source.sparkSession
     table = ChangelogTable(spark, f"{out_dir}/labels", KEYS, LABEL_SCHEMA)
-    events = labeling.receipts_and_views(source)
-    labels = (events.groupBy("person", "offer_id")
-              .applyInPandasWithState(_update, LABEL_SCHEMA, STATE_SCHEMA, "update",
-                                      GroupStateTimeout.NoTimeout))
+    sets = hour_sets(labeling.receipts_and_views(source))
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
-    return (labels.writeStream.outputMode("update")
-            .foreachBatch(lambda df, i: table.write_batch(df, i))
+    return (sets.writeStream.outputMode("update")
+            .foreachBatch(lambda df, i: table.write_batch(labels_of(df), i))
             .option("checkpointLocation", f"{out_dir}/_checkpoints/labels")
             .trigger(**trigger).start())
 
@@ -84,6 +70,3 @@ def run(spark: SparkSession, landing_dir: str, out_dir: str) -> None:
 def labels_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return ChangelogTable(spark, f"{out_dir}/labels", KEYS, LABEL_SCHEMA).current().select(
         *KEYS, "duration_view", "label")
-
-
-
