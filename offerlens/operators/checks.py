@@ -138,3 +138,56 @@ UNION ALL
 SELECT 'unknown offer', event, COUNT(*) FROM ev
 WHERE offer IS NOT NULL AND offer NOT IN (SELECT id FROM portfolio WHERE id IS NOT NULL) GROUP BY event
 """
+
+
+def _checks_sql(select: str) -> str:
+    from offerlens.operators.labeling import EXAMPLES_SQL
+    from offerlens.operators.splitting import TEMPORAL_SPLIT_SQL
+    return f"""
+WITH examples AS ({EXAMPLES_SQL}),
+split AS ({TEMPORAL_SPLIT_SQL}),
+label_count AS (
+  SELECT 'label_count' AS "check", (SELECT COUNT(*) FROM examples) AS observed,
+         (SELECT COUNT(*) FROM transcript WHERE event = 'offer received') AS expected),
+train_share AS (SELECT 'train_share' AS "check", AVG(training_label) AS observed, 0.7 AS expected FROM split),
+entity_coverage AS (
+  SELECT 'entity_coverage' AS "check",
+         COUNT(DISTINCT person) FILTER (WHERE training_label = 1) AS observed,
+         COUNT(DISTINCT person) FILTER (WHERE training_label = 0) AS expected FROM split),
+feature_coverage AS (
+  SELECT 'feature_coverage' AS "check",
+         (SELECT COUNT(DISTINCT id) FROM portfolio
+          WHERE id IN (SELECT offer_id FROM split WHERE training_label = 1)) AS observed,
+         (SELECT COUNT(DISTINCT id) FROM portfolio) AS expected),
+offer_ids AS (SELECT id, COUNT(*) AS n FROM portfolio GROUP BY id),
+person_ids AS (SELECT id, COUNT(*) AS n FROM profiles GROUP BY id),
+after_offers AS (SELECT s.* FROM split s JOIN portfolio p ON s.offer_id = p.id),
+joins AS (
+  SELECT 'offers' AS join_name, (SELECT COUNT(*) FROM split) AS rows_before,
+         (SELECT COUNT(*) FROM after_offers) AS rows_after,
+         (SELECT COUNT(*) FROM split s LEFT JOIN offer_ids o ON s.offer_id = o.id WHERE o.id IS NULL) AS orphans,
+         (SELECT COUNT(*) FROM offer_ids WHERE n > 1) AS duplicate_keys
+  UNION ALL
+  SELECT 'customers', (SELECT COUNT(*) FROM after_offers),
+         (SELECT COUNT(*) FROM after_offers a JOIN profiles p ON a.person = p.id),
+         (SELECT COUNT(*) FROM after_offers a LEFT JOIN person_ids p ON a.person = p.id WHERE p.id IS NULL),
+         (SELECT COUNT(*) FROM person_ids WHERE n > 1))
+{select}
+"""
+
+
+LABEL_COUNT_SQL = _checks_sql('SELECT *, observed = expected AS passed FROM label_count')
+TRAIN_SHARE_SQL = _checks_sql('SELECT *, observed > expected AS passed FROM train_share')
+ENTITY_COVERAGE_SQL = _checks_sql('SELECT *, observed >= expected AS passed FROM entity_coverage')
+FEATURE_COVERAGE_SQL = _checks_sql('SELECT *, observed = expected AS passed FROM feature_coverage')
+JOIN_CARDINALITY_SQL = _checks_sql("""
+SELECT *, rows_before = rows_after AND orphans = 0 AND duplicate_keys = 0 AS passed FROM joins
+""")
+DATA_QUALITY_REPORT_SQL = _checks_sql("""
+SELECT "check", CAST(observed AS DOUBLE) AS observed, CAST(expected AS DOUBLE) AS expected, observed = expected AS passed FROM label_count
+UNION ALL SELECT "check", observed, expected, observed > expected FROM train_share
+UNION ALL SELECT "check", observed, expected, observed >= expected FROM entity_coverage
+UNION ALL SELECT "check", observed, expected, observed = expected FROM feature_coverage
+UNION ALL SELECT CASE join_name WHEN 'offers' THEN 'offer_join' ELSE 'customer_join' END,
+       rows_after, rows_before, rows_before = rows_after AND orphans = 0 AND duplicate_keys = 0 FROM joins
+""")

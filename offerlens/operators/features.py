@@ -193,3 +193,79 @@ MODEL_FEATURES_WITH_DELAY = tuple(sorted(FEATURE_COLUMNS[5:]))
 
 def as_double_schema(names) -> T.StructType:
     return T.StructType([T.StructField(n, T.DoubleType()) for n in names])
+
+
+def _feature_sql(select: str) -> str:
+    from offerlens.operators.cleaning import CLEAN_CUSTOMERS_SQL, CLEAN_EVENTS_SQL, CLEAN_OFFERS_SQL
+    from offerlens.operators.splitting import TEMPORAL_SPLIT_SQL
+    return f"""
+WITH split AS ({TEMPORAL_SPLIT_SQL}),
+tr AS (SELECT * FROM split WHERE training_label = 1),
+cut AS (SELECT DISTINCT person, cutoff FROM split WHERE cutoff IS NOT NULL),
+ev AS ({CLEAN_EVENTS_SQL}),
+amounts AS (
+  SELECT ev.person, MIN(amount) AS min_amount, MAX(amount) AS max_amount, AVG(amount) AS avg_amount
+  FROM ev JOIN cut ON ev.person = cut.person WHERE ev."time" <= cut.cutoff GROUP BY ev.person),
+offers AS ({CLEAN_OFFERS_SQL}),
+offer_feats AS (
+  SELECT o.id, o.offer_type, o.reward, o.duration, o.web, o.social, h.m AS max_duration_view_portfolio
+  FROM offers o LEFT JOIN (SELECT offer_id, MAX(duration_view) AS m FROM tr GROUP BY offer_id) h
+    ON o.id = h.offer_id),
+hist AS (
+  SELECT person, MAX(duration_view) AS dmax, MIN(duration_view) AS dmin, AVG(label) AS v,
+         CASE WHEN MAX(received_time) = MIN(received_time) THEN 1.0
+              ELSE 100.0 * COUNT(*) / (MAX(received_time) - MIN(received_time)) END AS r
+  FROM tr GROUP BY person),
+customers AS (SELECT DISTINCT * FROM ({CLEAN_CUSTOMERS_SQL})),
+customer_feats AS (
+  SELECT c.id, c.gender, c.age, c.became_member_on,
+         ln(1 + hist.dmax) AS max_duration_view_profile, ln(1 + hist.dmin) AS min_duration_view_profile,
+         ln(1 + hist.v) AS view_rate_profile, ln(1 + hist.r) AS avg_trx_cnt, ln(1 + a.max_amount) AS max_amount
+  FROM customers c LEFT JOIN hist ON c.id = hist.person LEFT JOIN amounts a ON c.id = a.person),
+joined AS (
+  SELECT s.person, s.offer_id, s.received_time, s.label, s.training_label,
+         ln(1 + s.duration_view) AS duration_view, o.offer_type, CAST(o.reward AS DOUBLE) AS reward,
+         o.duration, CAST(o.web AS DOUBLE) AS web, CAST(o.social AS DOUBLE) AS social,
+         CAST(o.max_duration_view_portfolio AS DOUBLE) AS max_duration_view_portfolio,
+         c.gender, c.age, c.became_member_on, c.max_duration_view_profile, c.min_duration_view_profile,
+         c.view_rate_profile, c.avg_trx_cnt, c.max_amount
+  FROM split s JOIN offer_feats o ON s.offer_id = o.id JOIN customer_feats c ON s.person = c.id),
+modes AS (
+  SELECT (SELECT offer_type FROM joined WHERE offer_type IS NOT NULL GROUP BY 1 ORDER BY COUNT(*) DESC, 1 LIMIT 1) AS ot,
+         (SELECT gender FROM joined WHERE gender IS NOT NULL GROUP BY 1 ORDER BY COUNT(*) DESC, 1 LIMIT 1) AS g),
+combined AS (
+  SELECT person, offer_id, received_time, label, training_label,
+         COALESCE(duration_view, AVG(duration_view) OVER ()) AS duration_view,
+         COALESCE(offer_type, (SELECT ot FROM modes)) AS offer_type,
+         COALESCE(reward, AVG(reward) OVER ()) AS reward,
+         COALESCE(duration, AVG(duration) OVER ()) AS duration,
+         COALESCE(web, AVG(web) OVER ()) AS web,
+         COALESCE(social, AVG(social) OVER ()) AS social,
+         COALESCE(max_duration_view_portfolio, AVG(max_duration_view_portfolio) OVER ()) AS max_duration_view_portfolio,
+         COALESCE(gender, (SELECT g FROM modes)) AS gender,
+         COALESCE(age, AVG(age) OVER ()) AS age,
+         COALESCE(became_member_on, DATE '1970-01-01' + CAST(floor(AVG(became_member_on - DATE '1970-01-01') OVER ()) AS INTEGER)) AS became_member_on,
+         COALESCE(max_duration_view_profile, AVG(max_duration_view_profile) OVER ()) AS max_duration_view_profile,
+         COALESCE(min_duration_view_profile, AVG(min_duration_view_profile) OVER ()) AS min_duration_view_profile,
+         COALESCE(view_rate_profile, AVG(view_rate_profile) OVER ()) AS view_rate_profile,
+         COALESCE(avg_trx_cnt, AVG(avg_trx_cnt) OVER ()) AS avg_trx_cnt,
+         COALESCE(max_amount, AVG(max_amount) OVER ()) AS max_amount
+  FROM joined)
+{select}
+"""
+
+
+POINT_IN_TIME_AMOUNTS_SQL = _feature_sql("SELECT * FROM amounts")
+OFFER_FEATURES_SQL = _feature_sql("SELECT * FROM offer_feats")
+CUSTOMER_FEATURES_SQL = _feature_sql("SELECT * FROM customer_feats")
+COMBINED_TABLE_SQL = _feature_sql("SELECT * FROM combined")
+FEATURE_TABLE_SQL = _feature_sql("""
+SELECT person, offer_id, received_time, label, training_label, duration_view, reward, duration, web, social,
+       max_duration_view_portfolio, age,
+       CAST(became_member_on - MIN(became_member_on) OVER () AS INTEGER) AS became_member_on,
+       max_duration_view_profile, view_rate_profile, max_amount, min_duration_view_profile, avg_trx_cnt,
+       CAST(COALESCE(offer_type = 'discount', false) AS INTEGER) AS offer_type_discount,
+       CAST(COALESCE(offer_type = 'informational', false) AS INTEGER) AS offer_type_informational,
+       CAST(COALESCE(gender = 'M', false) AS INTEGER) AS gender_M
+FROM combined
+""")
