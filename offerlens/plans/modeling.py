@@ -52,13 +52,14 @@ class ModelRun:
         self.root = root or f"{S.session_root(spark)}/data-{_digest(data_dir)}"
         self.store = TableStore(spark, f"{self.root}/tables")
         self.build = FeatureBuild(spark, data_dir, self.store, resume=resume)
-
-    def save_clean_tables(self) -> None:
-        self.build.save_clean = True
         self.feature_names = list(features.MODEL_FEATURES_WITH_DELAY if use_delay
                                   else features.MODEL_FEATURES)
         self._files = _Files(spark)
 
+    def save_clean_tables(self) -> None:
+        """Also save the clean offer, customer and event tables as the run builds them."""
+        self.build.save_clean = True
+
     # data -----------------------------------------------------------------
     @cached_property
     def feature_table(self) -> DataFrame:
