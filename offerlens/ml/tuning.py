@@ -149,8 +149,13 @@ class TrialLog:
 
 
 def tune(frame: DataFrame, log: TrialLog, n_random: int = 15, n_guided: int = 25, seed: int = 0,
-         fold_col: str = "fold", k: int = 5, batch: int = 2) -> DataFrame:
-    """Run (or resume) the search and return the trials table with ``best``."""
+         fold_col: str = "fold", k: int = 5, batch: int = 2, random_batch: int = 5) -> DataFrame:
+    """Run (or resume) the search and return the trials table with ``best``.
+
+    Random trials are independent and run ``random_batch`` at a time; guided
+    trials run ``batch`` at a time, each later point of a batch chosen with
+    the earlier ones assumed to score their predicted mean.
+    """
     done = {t.trial: t for t in log.done()}
     randoms = random_points(n_random, seed)
 
@@ -161,7 +166,7 @@ def tune(frame: DataFrame, log: TrialLog, n_random: int = 15, n_guided: int = 25
         return trial
 
     todo = [(i + 1, p) for i, p in enumerate(randoms) if (i + 1) not in done]
-    with ThreadPoolExecutor(max_workers=max(1, batch)) as pool:
+    with ThreadPoolExecutor(max_workers=max(1, random_batch)) as pool:
         for trial in pool.map(run, todo):
             done[trial.trial] = trial
     number = n_random + 1
