@@ -256,3 +256,60 @@ CORRELATION_MATRIX_SQL = (
     _corr_sql("portfolio", _CLEAN_OFFERS_NUMERIC, OFFER_NUMERIC) + " UNION ALL " +
     _corr_sql("profiles", "SELECT CASE WHEN age <= 100 THEN age END AS age, income FROM profiles",
               CUSTOMER_NUMERIC))
+
+
+def _profile_sql(names, per_column) -> str:
+    from pyspark.sql import types as T_
+
+    from offerlens.sources import schemas
+    parts = []
+    for table in names:
+        for field in schemas.SOURCE_SCHEMAS[table].fields:
+            sql = per_column(table, field, isinstance(field.dataType, (T_.DoubleType, T_.FloatType)),
+                             isinstance(field.dataType, (T_.ArrayType, T_.MapType, T_.StructType)))
+            if sql:
+                parts.append(sql)
+    return "\nUNION ALL\n".join(parts)
+
+
+def _null_count(table, field, is_double, nested):
+    c = f'"{field.name}"'
+    missing = f"{c} IS NULL OR isnan({c})" if is_double else f"{c} IS NULL"
+    return (f"SELECT '{table}' AS table_name, '{field.name}' AS column_name, COUNT(*) AS rows, "
+            f"COUNT(*) FILTER (WHERE {missing}) AS nulls FROM {table}")
+
+
+def _column_profile(table, field, is_double, nested):
+    if nested:
+        return None
+    c = f'"{field.name}"'
+    return (f"SELECT '{table}' AS table_name, '{field.name}' AS column_name, COUNT({c}) AS non_null, "
+            f"COUNT(*) - COUNT({c}) AS nulls, COUNT(DISTINCT {c}) AS distinct_values FROM {table}")
+
+
+NULL_COUNTS_SQL = _profile_sql(("portfolio", "profiles", "transcript"), _null_count)
+COLUMN_PROFILE_SQL = _profile_sql(("portfolio", "profiles", "transcript", "event_feed"), _column_profile)
+
+
+def _prune_constant_sql() -> str:
+    from offerlens.operators.splitting import TEMPORAL_SPLIT_SQL
+    flags = ", ".join(
+        f"CASE WHEN channels IS NULL THEN NULL WHEN list_contains(channels, '{ch}') THEN 1 ELSE 0 END AS {ch}"
+        for ch in ("web", "email", "mobile", "social"))
+    cols = ("web", "email", "mobile", "social", "min_duration_view_portfolio",
+            "avg_duration_view_portfolio", "max_duration_view_portfolio", "view_rate_portfolio")
+    counts = "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, COUNT(DISTINCT {c}) AS distinct_values FROM t" for c in cols)
+    return f"""
+WITH split AS ({TEMPORAL_SPLIT_SQL}),
+h AS (SELECT offer_id, MIN(duration_view) AS min_duration_view_portfolio,
+             AVG(duration_view) AS avg_duration_view_portfolio,
+             MAX(duration_view) AS max_duration_view_portfolio, AVG(label) AS view_rate_portfolio
+      FROM split WHERE training_label = 1 GROUP BY offer_id),
+t AS (SELECT p.*, h.* FROM (SELECT id, {flags} FROM portfolio) p LEFT JOIN h ON p.id = h.offer_id),
+c AS ({counts})
+SELECT column_name, distinct_values, distinct_values <= 1 AS constant FROM c
+"""
+
+
+PRUNE_CONSTANT_SQL = _prune_constant_sql()

@@ -30,3 +30,23 @@ def test_csv_round_trip_with_nulls_and_dates(spark, scratch):
     store.write_headed_csv(df, folder)
     back = store.read_headed_csv(spark, folder, schemas.CLEAN_CUSTOMERS, drop_blank_header=False)
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_json_lines_with_nested_values_read_with_declared_schema(spark, scratch):
+    import json
+
+    from offerlens.sources import tables
+    rows = [{"id": "a", "offer_type": "bogo", "reward": 5, "difficulty": 5, "duration": 7.0,
+             "channels": ["web", "email"]},
+            {"id": "b", "offer_type": "informational", "reward": 0, "difficulty": 0, "duration": 3.0,
+             "channels": None}]
+    with open(f"{scratch}/portfolio.json", "w") as fh:
+        fh.write("\n".join(json.dumps(r) for r in rows))
+    back = {r.id: r for r in tables.read_portfolio(spark, scratch, fmt="json").collect()}
+    assert back["a"].duration == 7.0 and back["a"].channels == ["web", "email"]
+    assert back["b"].channels is None and back["b"].reward == 0
+    log = [{"person": "p", "event": "transaction", "time": 3, "value": {"amount": "1.50"}}]
+    with open(f"{scratch}/transcript.json", "w") as fh:
+        fh.write(json.dumps(log[0]))
+    [row] = tables.read_transcript(spark, scratch, fmt="json").collect()
+    assert row.value == {"amount": "1.50"} and row.time == 3 and row.ingested_at is None
