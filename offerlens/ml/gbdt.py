@@ -16,7 +16,7 @@ from offerlens.ml import evaluation
 @dataclass(frozen=True)
 class GBTSettings:
     """Boosted-tree settings; rows per leaf and the per-round row sample
-    follow the reference setup (20 rows, 20% of rows each round)."""
+    follow the original analysis (20 rows, 20% of rows per boosting iteration)."""
 
     rounds: int = 100
     step: float = 0.1

@@ -1,4 +1,4 @@
-"""Labeling and the time split against a brute-force reference on random logs."""
+"""Labeling and the time split against a brute-force version on random logs."""
 
 import math
 
