@@ -50,6 +50,13 @@ class _Files:
         jpath, fs = self._fs(path)
         return bool(fs.exists(jpath))
 
+    def list_names(self, path: str) -> list[str]:
+        """Names of the entries directly under ``path`` (empty when it is missing)."""
+        jpath, fs = self._fs(path)
+        if not fs.exists(jpath):
+            return []
+        return [st.getPath().getName() for st in fs.listStatus(jpath)]
+
 
 class TableStore:
     """Saved tables addressed by name under ``root``."""
