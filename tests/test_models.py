@@ -119,3 +119,20 @@ def test_expected_improvement_prefers_unexplored_low_region():
     cand = np.array([[0.05] * 6, [0.95] * 6])
     ei = tuning.expected_improvement(x, y, cand)
     assert ei[0] > ei[1]
+
+
+def test_tune_job_saves_trials_table(spark, sf0001, scratch):
+    from offerlens.plans import modeling
+    small = tuning.RANGES.copy()
+    tuning.RANGES.update({"rounds": (2, 3, True), "depth": (2, 3, True)})
+    try:
+        trials = modeling.gbdt_tune_job(spark, sf0001, n_random=2, n_guided=1,
+                                        log_dir=f"{scratch}/trials")
+        rows = trials.collect()
+        assert [r.trial for r in sorted(rows, key=lambda r: r.trial)] == [1, 2, 3]
+        assert sum(r.best for r in rows) == 1
+        assert set(trials.columns) == {"trial", "rounds", "step", "feature_share", "depth", "min_split_gain",
+                                       "min_leaf_rows", "best_round", "cv_ne", "best"}
+    finally:
+        tuning.RANGES.clear()
+        tuning.RANGES.update(small)
