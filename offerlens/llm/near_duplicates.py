@@ -32,7 +32,7 @@ BLOCK = 500_000
 
 def shingles(text: bytes, width: int) -> np.ndarray:
     """Hashes of the distinct runs of ``width`` words, sorted; a shorter text is one run."""
-    found = hashes(text.lower().split())
+    found = hashes(text.lower())
     return np.unique(windows(found, min(width, len(found)))) if len(found) else found
 
 
@@ -153,8 +153,8 @@ def confirmed(docs: DataFrame, classes: DataFrame, clusters: DataFrame, width: i
     return paired.groupBy("component", "low", "high").applyInArrow(compare, "a bigint, b bigint")
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_id`` and ``component_id`` for every row of ``docs``.
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` for every row of ``docs``, and its columns ``keep``.
 
     Documents are linked when their sets of ``width``-word shingles share
     ``percent`` of their union; the component's id is the smallest doc_id that
@@ -162,7 +162,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     its component is its own id.  Repeated rows fall into one component, and
     each gets its row.
     """
-    profiles = saved(map_texts(docs, {"doc_id": F.col("doc_id")}, F.col("text"), "n_shingles bigint, set_id bigint, "
+    profiles = saved(map_texts(docs, {c: F.col(c) for c in ("doc_id", *keep)}, F.col("text"), "n_shingles bigint, set_id bigint, "
                                "sketches array<bigint>, minima binary", partial(profile, width)), "profiles")
     classes = saved(profiles.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
@@ -173,8 +173,20 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         .select("set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))
     smallest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     named = placed.join(smallest, "component").select("set_id", "component_id")
-    return profiles.select("doc_id", "n_shingles", "set_id").join(named, "set_id", "left").select(
-        "doc_id", "n_shingles", "set_id", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return profiles.select("doc_id", "n_shingles", "set_id", *keep).join(named, "set_id", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), *keep)
+
+
+def first_of_groups(docs: DataFrame, **options) -> DataFrame:
+    """One document of each near-duplicate group: the one with the smallest id.
+
+    Repeated rows leave one.  Documents without words stay, each id once.
+    """
+    marked = docs.withColumn("_text_id", F.xxhash64(F.coalesce("text", F.lit(""))))
+    first = near_duplicates(marked, keep=("_text_id",), **options).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    ids = first.select(F.col("doc_id").alias("_first"), F.col("_text_id").alias("_first_text")).distinct()
+    return marked.join(ids, F.col("doc_id").eqNullSafe(F.col("_first")) & (F.col("_text_id") == F.col("_first_text")),
+                       "left_semi").dropDuplicates(["doc_id", "_text_id"]).select(docs.columns)
 
 
 def duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

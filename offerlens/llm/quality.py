@@ -63,6 +63,18 @@ def score(docs: DataFrame, trees: Trees) -> DataFrame:
                      ", ".join(f"{c} bigint" for c in COUNTS) + ", score double", measure)
 
 
+def accepted(docs: DataFrame, trees: Trees, least: float = DROP) -> DataFrame:
+    """The documents whose score is at least ``least``, with the columns they came with."""
+    shared = docs.sparkSession.sparkContext.broadcast(trees)
+
+    def measure(texts: list[bytes]) -> dict:
+        x = np.array([statistics(t)[1] for t in texts], float).reshape(-1, len(FEATURES))
+        return {"_score": shared.value.probability(x)}
+
+    scored = map_texts(docs, {c: F.col(c) for c in docs.columns}, F.col("text"), "_score double", measure)
+    return scored.where(F.col("_score") >= least).select(docs.columns)
+
+
 def quality_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A quality score for every document, learned from the labels outside the held-out quarter."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")

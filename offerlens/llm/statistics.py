@@ -38,7 +38,7 @@ def statistics(text: bytes) -> tuple[list[int], list[float]]:
     symbols = without(text, SYMBOLS)
     lines = [line for line in text.split(b"\n") if line and not line.isspace()]
     dup_lines = len(lines) - len(set(lines))
-    repeat = int(covered(repeated(windows(hashes(words), PHRASE)), PHRASE, n).sum()) if n > PHRASE else 0
+    repeat = int(covered(repeated(windows(hashes(text), PHRASE)), PHRASE, n).sum()) if n > PHRASE else 0
     return ([n, chars, symbols, dup_lines, repeat],
             [np.log1p(n), chars / n, symbols / n, without(text, UPPER) / chars, without(text, b"!") / n,
              without(text, ENDS) / n, without(text, b"0123456789") / chars, without(text, b"@_/\\{}[]=+~^") / n,

@@ -2,20 +2,54 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
+POWERS = np.cumprod(np.full(4096, ODD))
+#: Bytes of a text that are hashed at a time.
+PART = 1 << 20
+GAP = re.compile(rb"[ \t\n\r\x0b\f]")
+#: A random code for each byte, 0 for white space.
+CODES = np.random.default_rng(5).integers(1, 1 << 64, 256, dtype=np.uint64)
+CODES[list(b" \t\n\r\x0b\f")] = 0
 
 
-def hashes(words: list[bytes]) -> np.ndarray:
-    """One 64-bit hash for each word; the same in every process."""
-    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+def hashes(text: bytes) -> np.ndarray:
+    """One 64-bit hash for each word between ASCII white space; the same in every process.
+
+    A word's hash sums its bytes' codes, each times a power for its place.
+    Long texts are read in parts, so memory stays within a few times ``PART``.
+    """
+    if len(text) <= PART:
+        return hashed(np.frombuffer(text, np.uint8))
+    parts, at = [], 0
+    while at < len(text):
+        gap = GAP.search(text, at + PART)
+        until = gap.end() if gap else len(text)
+        parts.append(hashed(np.frombuffer(text[at:until], np.uint8)))
+        at = until
+    return np.concatenate(parts)
+
+
+def hashed(data: np.ndarray) -> np.ndarray:
+    codes = CODES[data]
+    inside = codes != 0
+    first = np.flatnonzero(inside[1:] & ~inside[:-1]) + 1
+    if len(data) and inside[0]:
+        first = np.concatenate([[0], first])
+    if not len(first):
+        return np.zeros(0, np.uint64)
+    length = np.diff(first, append=len(data))
+    place = np.arange(first[0], len(data)) - np.repeat(first, length)
+    longest = int(length.max())
+    powers = POWERS if longest <= len(POWERS) else np.cumprod(np.full(longest, ODD))
+    return mixed(np.add.reduceat(codes[first[0]:] * powers[place], first - first[0]))
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
