@@ -55,12 +55,16 @@ def questions(doc_ids: np.ndarray, keys: list[np.ndarray], any_other: bool) -> p
     new[1:] |= doc[1:] != doc[:-1]
     smallest = np.maximum.accumulate(np.where(new_key, np.arange(len(key)), 0))
     known = doc != doc[smallest]
+    asks = ~known
     route = np.where(known, mixed(key + mixed(doc.astype(np.uint64))), key)
     if any_other:
         known[smallest[known]] = True
+    # By document, and without keys that the route tells, rows take less room in a shuffle.
+    new = np.flatnonzero(new)
+    new = new[np.argsort(doc[new], kind="stable")]
     return pa.RecordBatch.from_arrays(
-        [pa.array(doc[new]), pa.array(key[new].view(np.int64)), pa.array(route[new].view(np.int64)), pa.array(known[new])],
-        names=["doc_id", "key", "route", "known"])
+        [pa.array(doc[new]), pa.array(key[new].view(np.int64), mask=asks[new]), pa.array(route[new].view(np.int64)),
+         pa.array(known[new])], names=["doc_id", "key", "route", "known"])
 
 
 def ask(texts: DataFrame, keys: Callable[[bytes, np.ndarray], np.ndarray], any_other: bool) -> DataFrame:
@@ -140,13 +144,13 @@ def without_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
         return windows(found, width)[within(window_anchors(found, width), shared)]
 
     shared = ask(texts, anchors, True).withColumn("others", F.min("doc_id").over(same) != F.max("doc_id").over(same))
-    shared_keys = shared.where("others OR known").groupBy("doc_id").agg(F.collect_list("key").alias("anchors"))
+    shared_keys = shared.where("others OR known").groupBy("doc_id").agg(F.collect_list(F.coalesce("key", "route")).alias("anchors"))
     # Outer joins on both sides, so that Spark shuffles the texts once for both.
     marked = texts.join(shared_keys.withColumnRenamed("doc_id", "_shared_in"), F.col("doc_id") == F.col("_shared_in"),
                         "left").drop("_shared_in")
     repeated = ask(marked, near_anchors, False) \
         .withColumn("first", F.min("doc_id").over(same)).where("known OR first < doc_id") \
-        .groupBy("doc_id").agg(F.collect_set("key").alias("repeated"))
+        .groupBy("doc_id").agg(F.collect_set(F.coalesce("key", "route")).alias("repeated"))
     kept_columns = [c for c in docs.columns if c not in ("text", "n_words", "spans")]
     joined = docs.select(*kept_columns, F.col("text").cast("binary").alias("text")).join(
         repeated.withColumnRenamed("doc_id", "_repeated_in"), F.col("doc_id") == F.col("_repeated_in"), "left")
