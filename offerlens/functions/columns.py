@@ -64,7 +64,7 @@ def parse_yyyymmdd(col: str) -> Column:
 
 def member_flag(array_col: str, member: str) -> Column:
     """1 when the list holds ``member``, 0 when it does not, null for a null list."""
-    return F.array_contains(F.col(array_col), F.lit(member)).cast("int")
+    return F.array_contains(F.filter(array_col, lambda m: m.isNotNull()), F.lit(member)).cast("int")
 
 
 def log1p(col: str | Column) -> Column:

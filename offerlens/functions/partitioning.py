@@ -1,28 +1,17 @@
-"""Partition sizing for iterative algorithms.
+"""Row layout for iterative algorithms.
 
-MLlib runs one Spark job per optimiser iteration or tree level, so a
-training table split into many tiny partitions pays task overhead on every
-iteration.  Sizing partitions by row count keeps small tables in a few
-tasks and still spreads large ones over the cluster.
+MLlib samples rows by partition, so a model depends on how its rows are laid
+out.  A layout by key makes it depend on the rows alone.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 
-ROWS_PER_PARTITION = 250_000
+#: MLlib runs a job for each tree level or solver step, so more partitions pay off with millions of rows only.
+FIT_PARTITIONS = 8
 
 
-def right_size(df: DataFrame, rows: int | None = None,
-               rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """``df`` in about ``rows / rows_per_partition`` partitions (at least one)."""
-    n = df.count() if rows is None else rows
-    target = max(1, math.ceil(n / rows_per_partition))
-    current = df.rdd.getNumPartitions()
-    if target < current:
-        return df.coalesce(target)
-    if target > current:
-        return df.repartition(target)
-    return df
+def by_key(df: DataFrame, keys: list[str], partitions: int = FIT_PARTITIONS) -> DataFrame:
+    """``df`` in ``partitions`` parts by a hash of ``keys``, each in the order of the keys."""
+    return df.repartition(partitions, *keys).sortWithinPartitions(*keys)

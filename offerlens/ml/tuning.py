@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens.ml import gbdt
+from offerlens.sources.store import _Files
 
 # Search ranges: (low, high, whole number?).
 RANGES = {
@@ -133,10 +134,11 @@ class TrialLog:
         self.folder = folder.rstrip("/")
 
     def done(self) -> list[Trial]:
-        try:
-            rows = self.spark.read.schema(TRIAL_SCHEMA).parquet(f"{self.folder}/*").collect()
-        except Exception:
+        trials = [f"{self.folder}/{n}" for n in _Files(self.spark).list_names(self.folder) if n.startswith("trial=")]
+        finished = [t for t in trials if _Files(self.spark).exists(f"{t}/_SUCCESS")]
+        if not finished:
             return []
+        rows = self.spark.read.schema(TRIAL_SCHEMA).parquet(*finished).collect()
         out = []
         for r in rows:
             point = {n: r[n] for n in RANGES}
@@ -149,12 +151,12 @@ class TrialLog:
 
 
 def tune(frame: DataFrame, log: TrialLog, n_random: int = 15, n_guided: int = 25, seed: int = 0,
-         fold_col: str = "fold", k: int = 5, batch: int = 2, random_batch: int = 5) -> DataFrame:
+         fold_col: str = "fold", k: int = 5, random_batch: int = 5) -> DataFrame:
     """Run (or resume) the search and return the trials table with ``best``.
 
-    Random trials are independent and run ``random_batch`` at a time; guided
-    trials run ``batch`` at a time, each later point of a batch chosen with
-    the earlier ones assumed to score their predicted mean.
+    Random trials are independent and run ``random_batch`` at a time.  Each
+    guided trial is chosen by the scores of all trials before it.  Finished
+    trials of an earlier run are kept, and only missing ones run.
     """
     done = {t.trial: t for t in log.done()}
     randoms = random_points(n_random, seed)
@@ -169,19 +171,10 @@ def tune(frame: DataFrame, log: TrialLog, n_random: int = 15, n_guided: int = 25
     with ThreadPoolExecutor(max_workers=max(1, random_batch)) as pool:
         for trial in pool.map(run, todo):
             done[trial.trial] = trial
-    number = n_random + 1
-    while number <= n_random + n_guided:
-        if number in done:
-            number += 1
-            continue
-        size = min(batch, n_random + n_guided - number + 1)
-        ordered = [done[t] for t in sorted(done)]
-        points = propose(ordered, size, seed + number)
-        jobs = [(number + i, p) for i, p in enumerate(points)]
-        with ThreadPoolExecutor(max_workers=size) as pool:
-            for trial in pool.map(run, jobs):
-                done[trial.trial] = trial
-        number += size
+    for number in range(n_random + 1, n_random + n_guided + 1):
+        if number not in done:
+            before = [done[t] for t in sorted(done) if t < number]
+            done[number] = run((number, propose(before, 1, seed + number)[0]))
     rows = [done[t].row() for t in sorted(done)]
     table = frame.sparkSession.createDataFrame(rows, TRIAL_SCHEMA)
     finite = [r for r in rows if not math.isnan(r[-1])]

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens import session as S
-from offerlens.functions.partitioning import right_size
+from offerlens.functions.partitioning import by_key
 from offerlens.ml import evaluation, gbdt, logistic, tuning
 from offerlens.operators import features, sampling
 from offerlens.plans.feature_build import FeatureBuild
@@ -71,18 +71,18 @@ class ModelRun:
         saved and read back so model fits start from files."""
         name = f"model_frame_{_digest(self.feature_names, self.seed)}"
         if self.store.exists(name):
-            return right_size(self.store.load(name)).cache()
+            return by_key(self.store.load(name), list(KEY)).cache()
         table = sampling.random_split(self.feature_table, KEY, seed=self.seed)
         table = table.withColumn(
             "split", F.when(F.col("training_label") == 0, "test").otherwise(F.col("split")))
         assembler = VectorAssembler(inputCols=self.feature_names, outputCol="features")
         out = assembler.transform(table).select(*KEY, "label", "training_label", "split", "features")
-        return right_size(self.store.save(out, name)).cache()
+        return by_key(self.store.save(out, name), list(KEY)).cache()
 
     @cached_property
     def train_rows(self) -> DataFrame:
         rows = self.frame.where(F.col("split") == "train")
-        return right_size(sampling.kfold_assign(rows, k=5, seed=self.seed)).cache()
+        return by_key(sampling.kfold_assign(rows, k=5, seed=self.seed), list(KEY)).cache()
 
     # saved models ---------------------------------------------------------
     def _model_path(self, kind: str, *parts) -> str:
@@ -143,16 +143,16 @@ class ModelRun:
         saved and read back."""
         name = f"hybrid_frame_{_digest(self.feature_names, self.settings.as_dict(), self.seed)}"
         if self.store.exists(name):
-            return right_size(self.store.load(name)).cache()
+            return by_key(self.store.load(name), list(KEY)).cache()
         encoder, cols = gbdt.leaf_encoder(self.spark, self.leaf_counts)
         leaves = gbdt.with_leaves(self.gbdt_model, self.frame)
         out = gbdt.hybrid_features(leaves, "leaves", self.leaf_counts, encoder, cols).drop("leaves")
-        return right_size(self.store.save(out, name)).cache()
+        return by_key(self.store.save(out, name), list(KEY)).cache()
 
     @cached_property
     def hybrid_train_rows(self) -> DataFrame:
         rows = self.hybrid_frame.where(F.col("split") == "train")
-        return right_size(sampling.kfold_assign(rows, k=5, seed=self.seed)).cache()
+        return by_key(sampling.kfold_assign(rows, k=5, seed=self.seed), list(KEY)).cache()
 
     @cached_property
     def hybrid_scores(self) -> DataFrame:
@@ -211,8 +211,8 @@ def gbdt_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def gbdt_cv_curve_job(spark: SparkSession, data_dir: str, settings: gbdt.GBTSettings | None = None) -> DataFrame:
     """Five-fold mean held-out NE after each boosting round, over training rows."""
     run = ModelRun(spark, data_dir, settings)
-    rows = right_size(sampling.kfold_assign(run.frame.where(F.col("training_label") == 1),
-                                            k=5, seed=run.seed)).cache()
+    rows = by_key(sampling.kfold_assign(run.frame.where(F.col("training_label") == 1),
+                                            k=5, seed=run.seed), list(KEY)).cache()
     curve, _ = gbdt.cv_curve(rows, run.settings)
     return spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(curve)], "round int, mean_ne double")
 
@@ -223,8 +223,8 @@ def gbdt_tune_job(spark: SparkSession, data_dir: str, n_random: int = 15, n_guid
     five-fold cross-validation; the trials table is saved and the search resumes
     from completed trials under ``log_dir``."""
     run = ModelRun(spark, data_dir, seed=seed)
-    rows = right_size(sampling.kfold_assign(run.frame.where(F.col("training_label") == 1),
-                                            k=5, seed=seed)).cache()
+    rows = by_key(sampling.kfold_assign(run.frame.where(F.col("training_label") == 1),
+                                            k=5, seed=seed), list(KEY)).cache()
     log = tuning.TrialLog(spark, log_dir or f"{run.root}/gbdt_trials-{seed}")
     trials = tuning.tune(rows, log, n_random=n_random, n_guided=n_guided, seed=seed)
     return run.store.save(trials, "gbdt_trials")

@@ -28,12 +28,19 @@ class _Files:
         return jpath, jpath.getFileSystem(self._conf)
 
     def write_text(self, path: str, text: str) -> None:
+        """Replaces the file as a whole: readers see the old text or the new one."""
         jpath, fs = self._fs(path)
-        out = fs.create(jpath, True)
+        new, _ = self._fs(f"{path}.{uuid.uuid4().hex}")
+        out = fs.create(new, True)
         try:
             out.writeBytes(text)
         finally:
             out.close()
+        hadoop = self._jvm.org.apache.hadoop.fs
+        option = self._jvm.java.lang.Class.forName("org.apache.hadoop.fs.Options$Rename")
+        options = self._jvm.java.lang.reflect.Array.newInstance(option, 1)
+        options[0] = option.getEnumConstants()[1]  # OVERWRITE
+        hadoop.FileContext.getFileContext(fs.getUri(), self._conf).rename(new, fs.makeQualified(jpath), options)
 
     def read_text(self, path: str) -> str | None:
         jpath, fs = self._fs(path)
@@ -118,7 +125,8 @@ class TableStore:
 def write_headed_csv(df: DataFrame, folder: str) -> None:
     """Write ``df`` as headed CSV files, replacing the folder's content."""
     (df.write.mode("overwrite").option("header", True)
-       .option("dateFormat", "yyyy-MM-dd").csv(folder))
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+       .option("escape", '"').option("dateFormat", "yyyy-MM-dd").csv(folder))
 
 
 def read_headed_csv(spark: SparkSession, folder: str, schema, drop_blank_header: bool = True) -> DataFrame:
@@ -132,5 +140,6 @@ def read_headed_csv(spark: SparkSession, folder: str, schema, drop_blank_header:
     if drop_blank_header:
         fields = [T.StructField("_index", T.StringType())] + fields
     df = (spark.read.option("header", True).option("enforceSchema", True)
+          .option("multiLine", True).option("escape", '"')  # a quoted field may hold line breaks and quotes
           .option("dateFormat", "yyyy-MM-dd").schema(T.StructType(fields)).csv(folder))
     return df.drop("_index") if drop_blank_header else df

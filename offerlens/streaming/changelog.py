@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from offerlens.sources.store import _Files
 
 SNAPSHOT_PREFIX = "_snapshot_"
+BATCH_PREFIX = "batch="
 
 
 class ChangelogTable:
@@ -50,12 +51,15 @@ class ChangelogTable:
         return self.spark.createDataFrame([], self.schema).withColumn("batch", F.lit(None).cast("bigint"))
 
     def changes(self, after: int | None = None) -> DataFrame:
-        """Batch rows (with ``batch``), only those after batch ``after`` when given."""
-        try:
-            rows = self.spark.read.parquet(self.root)
-        except Exception:
+        """Batch rows (with ``batch``), only those after batch ``after`` when given.
+
+        Only a table without such batches is empty; a failed read is an error.
+        """
+        folders = [f"{self.root}/{name}" for name in sorted(self._files.list_names(self.root))
+                   if name.startswith(BATCH_PREFIX) and (after is None or int(name[len(BATCH_PREFIX):]) > after)]
+        if not folders:
             return self._empty()
-        return rows if after is None else rows.where(F.col("batch") > after)
+        return self.spark.read.option("basePath", self.root).parquet(*folders)
 
     def current(self) -> DataFrame:
         """The latest row per key."""

@@ -1,5 +1,7 @@
 """The per-batch change log and its snapshots."""
 
+import pytest
+
 from offerlens.streaming.changelog import ChangelogTable
 
 SCHEMA = "k string, v int"
@@ -23,3 +25,18 @@ def test_latest_row_wins_with_and_without_snapshots(spark, scratch):
 def test_empty_table_reads_as_empty(spark, scratch):
     table = ChangelogTable(spark, f"{scratch}/none", ["k"], SCHEMA)
     assert table.current().count() == 0
+
+
+def test_failed_read_is_an_error_and_loses_nothing(spark, scratch, monkeypatch):
+    table = ChangelogTable(spark, f"{scratch}/t", ["k"], SCHEMA, snapshot_every=1)
+    table.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], SCHEMA), 0)
+
+    def fails(*_):
+        raise OSError("storage is away")
+
+    with monkeypatch.context() as away:
+        away.setattr(type(spark.read), "parquet", fails)
+        with pytest.raises(OSError):
+            table.write_batch(spark.createDataFrame([("c", 2)], SCHEMA), 1)
+    table.write_batch(spark.createDataFrame([("c", 2)], SCHEMA), 1)
+    assert {r.k: r.v for r in table.current().collect()} == {"a": 1, "b": 1, "c": 2}
