@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from offerlens.llm.statistics import COUNTS, FEATURES, MONOTONE, statistics
 from offerlens.llm.trees import Trees, fit
-from offerlens.llm.words import map_texts
+from offerlens.llm.words import free_name, map_texts
 
 #: Labelled documents that a fit uses at most, taken by a hash of their ids.
 SAMPLE = 20_000
@@ -65,14 +65,14 @@ def score(docs: DataFrame, trees: Trees) -> DataFrame:
 
 def accepted(docs: DataFrame, trees: Trees, least: float = DROP) -> DataFrame:
     """The documents whose score is at least ``least``, with the columns they came with."""
-    shared = docs.sparkSession.sparkContext.broadcast(trees)
+    shared, name = docs.sparkSession.sparkContext.broadcast(trees), free_name("score", docs.columns)
 
     def measure(texts: list[bytes]) -> dict:
         x = np.array([statistics(t)[1] for t in texts], float).reshape(-1, len(FEATURES))
-        return {"_score": shared.value.probability(x)}
+        return {name: shared.value.probability(x)}
 
-    scored = map_texts(docs, {c: F.col(c) for c in docs.columns}, F.col("text"), "_score double", measure)
-    return scored.where(F.col("_score") >= least).select(docs.columns)
+    scored = map_texts(docs, {c: F.col(c) for c in docs.columns}, F.col("text"), f"{name} double", measure)
+    return scored.where(F.col(name) >= least).select(docs.columns)
 
 
 def quality_classifier(spark: SparkSession, sf_dir: str) -> DataFrame:

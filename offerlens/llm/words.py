@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -86,6 +86,13 @@ def covered(starts: np.ndarray, width: int, n_words: int) -> np.ndarray:
     return np.cumsum(change[:n_words]) > 0
 
 
+def free_name(name: str, taken: Iterable[str]) -> str:
+    """``name``, with underscores after it until no column is called so."""
+    while name in taken:
+        name += "_"
+    return name
+
+
 def map_texts(docs: DataFrame, keys: dict[str, Column], text: Column, schema: str,
               compute: Callable[[list[bytes]], dict]) -> DataFrame:
     """Keys of every row beside what ``compute`` makes of its text.
@@ -93,13 +100,13 @@ def map_texts(docs: DataFrame, keys: dict[str, Column], text: Column, schema: st
     ``compute`` takes the texts of a batch as bytes (null: empty) and returns a
     list or array for each column of ``schema``.  Rows never wait for others.
     """
-    source = docs.select(*[c.alias(k) for k, c in keys.items()],
-                         F.coalesce(text.cast("binary"), F.lit(b"")).alias("_text"))
+    name = free_name("text", keys)
+    source = docs.select(*[c.alias(k) for k, c in keys.items()], F.coalesce(text.cast("binary"), F.lit(b"")).alias(name))
     types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema[:-1])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = compute(batch.column("_text").to_pylist())
+            made = compute(batch.column(name).to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:-1], *[x if isinstance(x, pa.Array) else pa.array(x) for x in made.values()]],
                 names=[*batch.schema.names[:-1], *made])
