@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from offerlens import session as S
 from offerlens.ml import evaluation
-from offerlens.operators import (checks, cleaning, encoding, features, labeling, merging,
-                                 profiling, reporting, sampling, splitting)
+from offerlens.operators import (checks, cleaning, encoding, features, history, labeling, merging,
+                                 profiling, reporting, responses, sampling, splitting)
 from offerlens.plans.feature_build import FeatureBuild
 from offerlens.sources import feed, schemas, tables
 from offerlens.sources import store as store_mod
@@ -171,6 +171,13 @@ def feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _build(spark, data_dir).feature_table
 
 
+def receipt_time_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Receipts with features from before their hour only, saved as ``receipt_time_features``."""
+    build = _build(spark, data_dir)
+    table = history.receipt_time_features(build.split, build.clean_offers, build.clean_customers, build.clean_events)
+    return build.store.save(table, "receipt_time_features")
+
+
 def one_hot_encode_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offer type as 0/1 columns, one per level seen after the first."""
     portfolio = tables.read_portfolio(spark, data_dir)
@@ -230,6 +237,24 @@ def view_delay_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.view_delay_histogram(_build(spark, data_dir, save=False).examples)
 
 
+def offer_completion_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of received offers completed in time, per offer and channel."""
+    build = _build(spark, data_dir)
+    return responses.offer_completion_rate(build.examples, build.transcript, build.portfolio)
+
+
+def customer_response_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: receipts, views, completions and spend before and after the cutoff."""
+    build = _build(spark, data_dir, save=False)
+    return responses.customer_response_profile(build.split, build.clean_events)
+
+
+def offer_return_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per offer, viewed or not: what customers spent while it was open and what rewards cost."""
+    build = _build(spark, data_dir)
+    return responses.offer_return_report(build.examples, build.transcript, build.clean_events, build.portfolio)
+
+
 # profiles -----------------------------------------------------------------
 
 def _sources(spark: SparkSession, data_dir: str, names) -> dict[str, DataFrame]:
