@@ -123,12 +123,14 @@ def orphan_events(transcript: DataFrame, portfolio: DataFrame, profiles: DataFra
     people = profiles.select(F.col("id").alias("person")).distinct()
     offers = portfolio.select(F.col("id").alias("offer")).distinct()
     ev = transcript.select("person", "event", C.offer_of("value", fallback=True).alias("offer"))
-    unknown_person = (ev.join(people, "person", "left_anti")
-                      .select(F.lit("unknown person").alias("reason"), "event"))
-    unknown_offer = (ev.where(F.col("offer").isNotNull()).join(offers, "offer", "left_anti")
-                     .select(F.lit("unknown offer").alias("reason"), "event"))
-    return (unknown_person.unionByName(unknown_offer)
-            .groupBy("reason", "event").agg(F.count(F.lit(1)).alias("rows")))
+
+    def unknown(key: str, known: DataFrame) -> DataFrame:
+        # Counted first, so that an account with much of the log meets the join as a few rows.
+        counts = ev.groupBy(key, "event").agg(F.count(F.lit(1)).alias("rows"))
+        return counts.join(known, key, "left_anti").where(F.col(key).isNotNull() | F.lit(key == "person")) \
+            .groupBy(F.lit(f"unknown {key}").alias("reason"), "event").agg(F.sum("rows").alias("rows"))
+
+    return unknown("person", people).unionByName(unknown("offer", offers))
 
 
 ORPHAN_EVENTS_SQL = """

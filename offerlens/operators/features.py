@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from offerlens.functions import columns as C
 from offerlens.operators import encoding
@@ -121,12 +120,11 @@ def fit_fill_values(df: DataFrame, numeric=NUMERIC_FEATURES, dates=DATE_FEATURES
     """Means of numeric columns, the mean date (rounded down) and modal levels."""
     aggs = [F.avg(F.col(c).cast("double")).alias(c) for c in numeric]
     aggs += [F.floor(F.avg(F.unix_date(F.col(c)))).alias(c) for c in dates]
+    aggs += [F.mode(F.col(c), deterministic=True).alias(c) for c in text]  # of equally frequent levels the lowest
     row = df.agg(*aggs).first().asDict()
     for c in dates:
         if row[c] is not None:
             row[c] = int(row[c])
-    modes = encoding.most_frequent_levels(df, list(text))
-    row.update({c: modes.get(c) for c in text})
     return row
 
 
@@ -152,14 +150,13 @@ COMBINED_COLUMNS = (
 )
 
 
-def combined_table(split: DataFrame, offers: DataFrame, customers: DataFrame,
-                   fill_values: dict | None = None) -> tuple[DataFrame, dict]:
+def combined_table(joined: DataFrame, fill_values: dict | None = None) -> tuple[DataFrame, dict]:
     """Joined examples with missing features filled; returns the table and fill values.
 
     Fill values are fitted over all joined rows unless given, so a model can
-    also fit them on training rows and apply them to test rows.
+    also fit them on training rows and apply them to test rows.  ``joined`` is
+    read twice, so it should be a saved table.
     """
-    joined = join_examples(split, offers, customers)
     values = fill_values if fill_values is not None else fit_fill_values(joined)
     return apply_fill_values(joined, values).select(*COMBINED_COLUMNS), values
 
@@ -191,10 +188,6 @@ because it is null exactly when the label is 0 and so gives the label away."""
 MODEL_FEATURES_WITH_DELAY = tuple(sorted(FEATURE_COLUMNS[5:]))
 
 
-def as_double_schema(names) -> T.StructType:
-    return T.StructType([T.StructField(n, T.DoubleType()) for n in names])
-
-
 def _feature_sql(select: str) -> str:
     from offerlens.operators.cleaning import CLEAN_CUSTOMERS_SQL, CLEAN_EVENTS_SQL, CLEAN_OFFERS_SQL
     from offerlens.operators.splitting import TEMPORAL_SPLIT_SQL

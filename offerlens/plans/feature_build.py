@@ -116,11 +116,16 @@ class FeatureBuild:
         return self._stage("customer_features", lambda: features.customer_features(
             self.clean_customers, self.training, self.amounts))
 
+    @cached_property
+    def joined(self) -> DataFrame:
+        """Examples with their features, gaps still open."""
+        return self._stage("joined_examples", lambda: features.join_examples(
+            self.split, self.offer_features, self.customer_features))
+
     @cached_property
     def combined(self) -> DataFrame:
         def build():
-            table, self.fill_values = features.combined_table(
-                self.split, self.offer_features, self.customer_features)
+            table, self.fill_values = features.combined_table(self.joined)
             return table
         return self._stage("combined", build)
 
