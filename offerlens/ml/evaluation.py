@@ -8,10 +8,8 @@ groupable by model and split.
 
 from __future__ import annotations
 
-from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.param import Param, Params
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 EPS = 1e-15
@@ -56,24 +54,41 @@ def positive_probability(df: DataFrame, col: str = "probability", out: str = "p1
     return df.withColumn(out, vector_to_array(F.col(col))[1])
 
 
-class NormalizedEntropyEvaluator(Evaluator):
-    """MLlib evaluator of NE on a probability vector column; lower is better."""
-
-    labelCol = Param(Params._dummy(), "labelCol", "label column")
-    probabilityCol = Param(Params._dummy(), "probabilityCol", "probability vector column")
-
-    def __init__(self, labelCol: str = "label", probabilityCol: str = "probability"):
-        super().__init__()
-        self._setDefault(labelCol="label", probabilityCol="probability")
-        self._set(labelCol=labelCol, probabilityCol=probabilityCol)
-
-    def _evaluate(self, dataset: DataFrame) -> float:
-        scored = positive_probability(dataset, self.getOrDefault(self.probabilityCol))
-        row = normalized_entropy(scored, self.getOrDefault(self.labelCol), "p1").first()
-        return float("nan") if row["ne"] is None else float(row["ne"])
-
-    def isLargerBetter(self) -> bool:
-        return False
+def ordered_for_ranks(scored: DataFrame, keys: tuple[str, ...], prob_col: str = "p1") -> DataFrame:
+    """Rows dealt into ranges of (model, probability, keys), with each range's number in ``part``.
+
+    Save the result before ranking: a range's borders are drawn from a sample.
+    """
+    return scored.repartitionByRange("model", prob_col, *keys).withColumn("part", F.spark_partition_id())
+
+
+def calibration(ordered: DataFrame, keys: tuple[str, ...], prob_col: str = "p1") -> DataFrame:
+    """Per model and tenth of its rows by probability: mean prediction, observed rate and share of the NE.
+
+    The first tenths hold one row more where the rows don't divide evenly.
+    Ranks are counted inside each range and moved by the ranges before it, so
+    no task sorts all rows of a model.  ``ne_part`` adds up to the model's NE,
+    and is null when all labels are equal.
+    """
+    label = F.col("label").cast("double")
+    ranges = Window.partitionBy("model").orderBy("part")
+    parts = (ordered.groupBy("model", "part").agg(F.count(F.lit(1)).alias("n"), F.sum(label).alias("positive"))
+             .select("model", "part", (F.sum("n").over(ranges) - F.col("n")).alias("before"),
+                     F.sum("n").over(Window.partitionBy("model")).alias("total"),
+                     F.sum("positive").over(Window.partitionBy("model")).alias("positive")))
+    inside = F.row_number().over(Window.partitionBy("model", "part").orderBy(prob_col, *keys))
+    place = F.col("before") + F.col("inside") - 1
+    size, longer = F.floor(F.col("total") / 10), F.col("total") % 10
+    in_longer = longer * (size + 1)
+    decile = F.when(place < in_longer, F.floor(place / (size + 1)) + 1).otherwise(
+        F.floor((place - in_longer) / F.greatest(size, F.lit(1))) + longer + 1)
+    return (ordered.withColumn("inside", inside).join(parts, ["model", "part"])
+            .groupBy("model", decile.cast("int").alias("decile"), "total", "positive")
+            .agg(F.count(F.lit(1)).alias("rows"), F.avg(prob_col).alias("mean_prediction"),
+                 F.avg(label).alias("view_rate"), F.sum(log_loss_term(F.col("label"), F.col(prob_col))).alias("loss"))
+            .select("model", "decile", "rows", "mean_prediction", "view_rate",
+                    F.try_divide(F.col("loss") / F.col("total"), entropy_of(F.col("positive") / F.col("total")))
+                    .alias("ne_part")))
 
 
 def offer_rate_baseline(split: DataFrame) -> DataFrame:

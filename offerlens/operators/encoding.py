@@ -43,14 +43,6 @@ def most_frequent(df: DataFrame, cols: list[str]) -> DataFrame:
             .where("_rank = 1").drop("_rank"))
 
 
-def most_frequent_levels(df: DataFrame, cols: list[str]) -> dict[str, str | None]:
-    """The modal level of each column as a dict (None for an all-null column)."""
-    if not cols:
-        return {}
-    found = {r["column_name"]: r["level"] for r in most_frequent(df, cols).collect()}
-    return {c: found.get(c) for c in cols}
-
-
 ONE_HOT_OFFER_TYPE_SQL = """
 SELECT id,
        CAST(COALESCE(offer_type = 'discount', false) AS INTEGER) AS offer_type_discount,

@@ -12,8 +12,6 @@ within their (class, bucket).
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,7 +63,3 @@ def kfold_assign(df: DataFrame, k: int = 5, label_col: str = "label", keys=EXAMP
     ranked = class_ranks(df, label_col, keys, seed, buckets)
     return (ranked.withColumn("fold", ((F.col("_rank") - 1) % k).cast("int"))
             .drop("_rank", "_class_rows"))
-
-
-def expected_validation_rows(n: int, share: float = VALIDATION_SHARE) -> int:
-    return math.ceil(share * n - 1e-9)

@@ -194,6 +194,16 @@ class ModelRun:
             out = part if out is None else out.unionByName(part)
         return out
 
+    def calibration(self) -> DataFrame:
+        """The three models' test rows by tenths of their probability."""
+        scored = None
+        for model in ("lr", "gbdt", "gbdt_lr"):
+            part = self.scores(model).where(F.col("split") == "test").select(
+                F.lit(model).alias("model"), *KEY, "label", "p1")
+            scored = part if scored is None else scored.unionByName(part)
+        ordered = self.store.save(evaluation.ordered_for_ranks(scored, KEY), "ordered_test_scores")
+        return evaluation.calibration(ordered, KEY)
+
 
 # jobs ---------------------------------------------------------------------
 
@@ -277,6 +287,11 @@ def model_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ModelRun(spark, data_dir).comparison()
 
 
+def calibration_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean prediction against observed view rate on test rows, per model and probability decile."""
+    return ModelRun(spark, data_dir).calibration()
+
+
 def export_predictions(run: ModelRun, folder: str) -> DataFrame:
     """Write each model's test predictions as headed CSV under ``folder/<model>``."""
     from offerlens.sources.store import write_headed_csv

@@ -53,7 +53,7 @@ def start(source: DataFrame, out_dir: str, available_now: bool = True,
             .trigger(**trigger).start())
 
 
-def read_log_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+def read_log_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1000) -> DataFrame:
     return (spark.readStream.schema(schemas.TRANSCRIPT)
             .option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir))
 

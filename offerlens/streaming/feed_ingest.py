@@ -63,7 +63,7 @@ def start(source: DataFrame, out_dir: str, available_now: bool = True):
     return [q_events, q_bad]
 
 
-def read_feed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+def read_feed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1000) -> DataFrame:
     """The feed landing folder (Parquet files of feed rows) as a stream."""
     return (spark.readStream.schema(schemas.EVENT_FEED)
             .option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir))

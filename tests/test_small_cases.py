@@ -59,7 +59,8 @@ def test_mean_fill_of_integers_is_not_truncated(spark):
 
 def test_mode_tie_goes_to_lowest(spark):
     df = spark.createDataFrame([("M",), ("F",), (None,), (None,)], "g string")
-    assert encoding.most_frequent_levels(df, ["g"]) == {"g": "F"}
+    assert [r.level for r in encoding.most_frequent(df, ["g"]).collect()] == ["F"]
+    assert features.fit_fill_values(df, numeric=(), dates=(), text=("g",)) == {"g": "F"}
 
 
 def test_one_hot_drops_first_level(spark):
