@@ -116,23 +116,28 @@ def hybrid_features(df: DataFrame, leaves_col: str, counts: list[int], encoder_m
     return assembler.transform(encoded).drop(*leaf_cols, *[f"{c}_ohe" for c in leaf_cols])
 
 
-def cv_curve(frame: DataFrame, settings: GBTSettings, fold_col: str = "fold", k: int = 5,
-             features_col: str = "features", parallelism: int = 5) -> tuple[list[float], list]:
-    """Mean held-out NE after each round over ``k`` folds, and the fold models.
+def held_out_curve(rows: DataFrame, held: DataFrame, settings: GBTSettings,
+                   features_col: str = "features") -> tuple[list[float], GBTClassificationModel]:
+    """NE on ``held`` after each round of a fit on ``rows``, and the model.
 
     MLlib's per-round loss for logistic boosting is twice the mean log loss,
-    so one ``evaluateEachIteration`` pass per fold gives the whole curve.
+    so one ``evaluateEachIteration`` pass gives the whole curve.
     """
+    model = settings.estimator(features_col).fit(rows)
+    ent = _entropy(held.agg(F.avg(F.col("label").cast("double"))).first()[0])
+    if not ent:
+        return [float("nan")] * settings.rounds, model
+    return [loss / 2.0 / ent for loss in model.evaluateEachIteration(held)], model
+
+
+def cv_curve(frame: DataFrame, settings: GBTSettings, fold_col: str = "fold", k: int = 5,
+             features_col: str = "features", parallelism: int = 5) -> tuple[list[float], list]:
+    """Mean held-out NE after each round over ``k`` folds, and the fold models."""
     from concurrent.futures import ThreadPoolExecutor
 
     def one(f: int):
-        train_part = frame.where(F.col(fold_col) != f)
-        held = frame.where(F.col(fold_col) == f)
-        model = settings.estimator(features_col).fit(train_part)
-        losses = model.evaluateEachIteration(held)
-        p = held.agg(F.avg(F.col("label").cast("double"))).first()[0]
-        ent = _entropy(p)
-        return [(loss / 2.0) / ent if ent else float("nan") for loss in losses], model
+        return held_out_curve(frame.where(F.col(fold_col) != f), frame.where(F.col(fold_col) == f), settings,
+                              features_col)
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, k))) as pool:
         results = list(pool.map(one, range(k)))

@@ -115,15 +115,20 @@ def propose(done: list[Trial], n: int, seed: int, candidates: int = 4096) -> lis
     return out
 
 
-def run_trial(frame: DataFrame, trial: int, point: dict, seed: int, fold_col: str, k: int) -> Trial:
-    settings = gbdt.GBTSettings(rounds=point["rounds"], step=point["step"],
-                                depth=point["depth"], feature_share=point["feature_share"],
-                                min_split_gain=point["min_split_gain"],
-                                min_leaf_rows=point["min_leaf_rows"], seed=seed)
-    curve, _ = gbdt.cv_curve(frame, settings, fold_col=fold_col, k=k)
+def settings_of(point: dict, seed: int, rounds: int | None = None) -> gbdt.GBTSettings:
+    """Tree settings for a point of the search, or for its first ``rounds`` rounds."""
+    return gbdt.GBTSettings(**{**point, "rounds": min(point["rounds"], rounds or point["rounds"])}, seed=seed)
+
+
+def _best_round(trial: int, point: dict, curve: list[float]) -> Trial:
     finite = [(v, i) for i, v in enumerate(curve) if not math.isnan(v)]
-    cv_ne, idx = min(finite) if finite else (float("nan"), 0)
-    return Trial(trial, point, idx + 1, cv_ne)
+    ne, idx = min(finite) if finite else (float("nan"), 0)
+    return Trial(trial, point, idx + 1, ne)
+
+
+def run_trial(frame: DataFrame, trial: int, point: dict, seed: int, fold_col: str, k: int) -> Trial:
+    curve, _ = gbdt.cv_curve(frame, settings_of(point, seed), fold_col=fold_col, k=k)
+    return _best_round(trial, point, curve)
 
 
 class TrialLog:
@@ -180,3 +185,40 @@ def tune(frame: DataFrame, log: TrialLog, n_random: int = 15, n_guided: int = 25
     finite = [r for r in rows if not math.isnan(r[-1])]
     best = min(finite, key=lambda r: (r[-1], r[0]))[0] if finite else None
     return table.withColumn("best", F.col("trial") == F.lit(best))
+
+
+def race(rows: DataFrame, held: DataFrame, folder: str, n: int = 40, seed: int = 0, first_rounds: int = 10,
+         keep: int = 4, parallelism: int = 8) -> list[Trial]:
+    """Random candidates scored by their lowest NE on ``held`` after any round, best first.
+
+    All run ``first_rounds`` rounds; the best one in ``keep`` go on for three
+    times as many, and so on, until the leader alone runs all its rounds.  A
+    longer run repeats the trees of the shorter one, so scores only get better
+    and the best candidate is never among those that stop.  Each finished run
+    is saved under ``folder``, and a stopped race resumes from these.
+    """
+    def order(t: Trial) -> tuple:
+        return math.isnan(t.cv_ne), t.cv_ne, t.trial
+
+    points = dict(enumerate(random_points(n, seed), 1))
+    running, scores, rounds = list(points), {}, first_rounds
+    while running:
+        log = TrialLog(rows.sparkSession, f"{folder.rstrip('/')}/rounds={rounds}")
+        done = {t.trial: t for t in log.done()}
+
+        def run(number: int) -> Trial:
+            curve, _ = gbdt.held_out_curve(rows, held, settings_of(points[number], seed, rounds))
+            trial = _best_round(number, points[number], curve)
+            log.add(trial)
+            return trial
+
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            done.update({t.trial: t for t in pool.map(run, [i for i in running if i not in done])})
+        scores.update({i: done[i] for i in running})
+        ranked = sorted((scores[i] for i in running), key=order)
+        following = [t.trial for t in ranked[:max(1, len(ranked) // keep)]]
+        whole = max(points[i]["rounds"] for i in following)
+        if rounds >= whole:
+            break
+        running, rounds = following, whole if len(following) == 1 else rounds * 3
+    return sorted(scores.values(), key=order)

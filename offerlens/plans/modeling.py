@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel
@@ -26,18 +27,28 @@ from pyspark.sql import functions as F
 from offerlens import session as S
 from offerlens.functions.partitioning import by_key
 from offerlens.ml import evaluation, gbdt, logistic, tuning
-from offerlens.operators import features, sampling
+from offerlens.operators import features, sampling, splitting
 from offerlens.plans.feature_build import FeatureBuild
 from offerlens.sources.store import TableStore, _Files
 
 KEY = ("person", "offer_id", "received_time")
 SPLITS = ("train", "validation", "test")
+#: Winner of ``ModelRun.later_receipt_trials`` on 8,000 training receipts.  A single tree wins: the history
+#: features of training rows hold their own labels, which further rounds learn and later receipts don't repay.
+CHOSEN = gbdt.GBTSettings(rounds=1, step=0.395, depth=8, feature_share=0.208, min_split_gain=0.053, min_leaf_rows=19)
 
 
 def _digest(*parts) -> str:
     return hashlib.sha1(json.dumps(parts, sort_keys=True, default=str).encode()).hexdigest()[:16]
 
 
+def data_root(spark: SparkSession, data_dir: str) -> str:
+    """This application's folder for what is made of ``data_dir`` as its files are now."""
+    files = _Files(spark)
+    stamps = [files.stamps(f"{data_dir}/{name}.parquet") for name in ("portfolio", "profiles", "transcript")]
+    return f"{S.session_root(spark)}/data-{_digest(data_dir, stamps)}"
+
+
 class ModelRun:
     """Feature table, splits and the three models of one data folder."""
 
@@ -46,10 +57,10 @@ class ModelRun:
                  resume: bool = True):
         self.spark = spark
         self.data_dir = data_dir
-        self.settings = settings or gbdt.GBTSettings(seed=seed)
+        self.settings = settings or replace(CHOSEN, seed=seed)
         self.seed = seed
         self.use_delay = use_delay
-        self.root = root or f"{S.session_root(spark)}/data-{_digest(data_dir)}"
+        self.root = root or data_root(spark, data_dir)
         self.store = TableStore(spark, f"{self.root}/tables")
         self.build = FeatureBuild(spark, data_dir, self.store, resume=resume)
         self.feature_names = list(features.MODEL_FEATURES_WITH_DELAY if use_delay
@@ -84,6 +95,24 @@ class ModelRun:
         rows = self.frame.where(F.col("split") == "train")
         return by_key(sampling.kfold_assign(rows, k=5, seed=self.seed), list(KEY)).cache()
 
+    def later_receipt_trials(self, n: int = 40) -> list[tuning.Trial]:
+        """Tree settings by how well they predict each person's later training receipts, best first.
+
+        The features are built anew from the earlier ones, as those of the test
+        rows are built from training rows.  Random validation rows can't judge
+        this, as their own labels are part of their features.
+        """
+        store = TableStore(self.spark, f"{self.root}/later_receipts")
+        inner = FeatureBuild(self.spark, self.data_dir, store, resume=True)
+        inner.split = store.save(splitting.temporal_split(self.build.training.drop("cutoff", "training_label")), "split")
+        assembler = VectorAssembler(inputCols=self.feature_names, outputCol="features")
+        rows = by_key(assembler.transform(inner.feature_table).select(*KEY, "label", "training_label", "features"),
+                      list(KEY)).cache()
+        found = tuning.race(rows.where("training_label = 1"), rows.where("training_label = 0"),
+                            f"{self.root}/later_receipts/trials-{n}-{self.seed}", n=n, seed=self.seed)
+        rows.unpersist()
+        return found
+
     # saved models ---------------------------------------------------------
     def _model_path(self, kind: str, *parts) -> str:
         return f"{self.root}/models/{kind}-{_digest(self.feature_names, *parts)}"
@@ -218,7 +247,8 @@ def gbdt_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*KEY, "label", F.col("p1").alias("probability"), "prediction")
 
 
-def gbdt_cv_curve_job(spark: SparkSession, data_dir: str, settings: gbdt.GBTSettings | None = None) -> DataFrame:
+def gbdt_cv_curve_job(spark: SparkSession, data_dir: str,
+                      settings: gbdt.GBTSettings = gbdt.GBTSettings()) -> DataFrame:
     """Five-fold mean held-out NE after each boosting round, over training rows."""
     run = ModelRun(spark, data_dir, settings)
     rows = by_key(sampling.kfold_assign(run.frame.where(F.col("training_label") == 1),

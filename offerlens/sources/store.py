@@ -64,6 +64,11 @@ class _Files:
             return []
         return [st.getPath().getName() for st in fs.listStatus(jpath)]
 
+    def stamps(self, path: str) -> list[tuple[str, int, int]]:
+        """Name, length and time of change of the file, or of each file directly in the folder."""
+        jpath, fs = self._fs(path)
+        return sorted((st.getPath().getName(), st.getLen(), st.getModificationTime()) for st in fs.listStatus(jpath))
+
 
 class TableStore:
     """Saved tables addressed by name under ``root``."""

@@ -1,13 +1,22 @@
 """The whole pipeline on the smallest tables, and its resume."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 
-from offerlens.ml import evaluation, gbdt
+from offerlens.ml import evaluation, gbdt, logistic
 from offerlens.plans import modeling
 
 
-def test_run_produces_comparison_and_resumes(spark, sf0001, scratch):
+def test_default_trees_beat_the_base_rate_on_later_receipts(spark, sf001):
+    ne = {r.split: r.ne for r in modeling.gbdt_train_job(spark, sf001).collect()}
+    assert set(ne) == set(modeling.SPLITS) and ne["test"] < 1
+
+
+def test_run_produces_comparison_and_resumes(spark, sf0001, scratch, monkeypatch):
+    # Two strengths instead of ten: this test is about the run, not the choice.
+    monkeypatch.setattr(logistic, "fold_scores", partial(logistic.fold_scores, candidates=(0.01, 1.0)))
     settings = gbdt.GBTSettings(rounds=5, depth=3)
     first = modeling.offer_view_run(spark, sf0001, root=f"{scratch}/run", settings=settings)
     rows = sorted(first.collect())
