@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -52,7 +53,7 @@ class Lines(HTMLParser):
         self.tags = 0
         self.skipped, self.depth = "", 0
         self.open: list[tuple[str, int]] = []  # regions; all that an article or main element holds is one
-        self.regions = 0
+        self.regions = [("", 0)]  # tag and enclosing region
 
     def end_line(self) -> None:
         words = "".join(self.text).split()
@@ -79,10 +80,13 @@ class Lines(HTMLParser):
         if tag in ASIDE or attrs and tag not in ("html", "body", "main") and is_around(attrs):
             self.skipped, self.depth = tag, 1
         elif tag in REGIONS:
-            self.regions += 1
-            inside = bool(self.open) and self.open[-1][0] == "article"
-            self.open.append(self.open[-1] if inside else
-                             ("article" if tag in ("article", "main") else tag, self.regions))
+            kind, region = self.open[-1] if self.open else self.regions[0]
+            # Sections divide the text of the element that they stand in.
+            if kind != "article" and (tag != "section" or kind in ("", "body")):
+                kind = "article" if tag in ("article", "main") else tag
+                self.regions.append((kind, region))
+                region = len(self.regions) - 1
+            self.open.append((kind, region))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in EMPTY:
@@ -118,7 +122,8 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     Lines in an ``article`` or ``main`` element are sought first, else all.
     Those whose smoothed ratio of characters to tags is above its standard
     deviation form clusters, and each region that holds one is content, with
-    its short lines too.
+    its short lines too.  All that stands inside a region with a tenth or more
+    of the clusters' text belongs to it, such as tables and closing sections.
     """
     parser = Lines()
     parser.feed(html)
@@ -127,8 +132,15 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     lines = [x for x in parser.lines if x[3]] or parser.lines
     if len({x[2] for x in lines}) > 1:
         ratio = smoothed(np.array([len(text) / max(1, tags) for text, tags, *_ in lines]), sigma)
-        content = {x[2] for x, high in zip(lines, ratio >= min(ratio.std(), ratio.max()), strict=True) if high}
-        lines = [x for x in lines if x[2] in content]
+        content: Counter[int] = Counter()
+        for (text, _, region, _), high in zip(lines, ratio >= min(ratio.std(), ratio.max()), strict=True):
+            if high:
+                content[region] += len(text)
+        whole = {r for r, size in content.items() if 10 * size >= content.total()}
+        for region, (_, outer) in enumerate(parser.regions):
+            if region and outer in whole:
+                whole.add(region)
+        lines = [x for x in lines if x[2] in content or x[2] in whole]
     return " ".join(x[0] for x in lines)
 
 

@@ -230,6 +230,15 @@ def test_main_text():
     assert [pages.main_text(x) for x in ("", "<p", "<nav>only</nav>")] == ["", "", ""] or pages.main_text("") == ""
 
 
+def test_main_text_keeps_all_inside_the_content_region():
+    rows = "".join(f"<tr><th>row {i}<td>{i}a</td><td>{i}b</td></tr>" for i in range(12))
+    page = "<body><div>" + f"<p>{'word ' * 100}</p>" * 12 + f"<table>{rows}</table>" + f"<p>{'word ' * 100}</p>" * 3 + \
+        "<section><ul><li>first</li><li>last</li></ul></section></div><div>" + "<a>x</a> " * 30 + "</div>"
+    text = pages.main_text(page)
+    assert all(f"row {i} {i}a {i}b" in text for i in range(12))
+    assert text.endswith("first last")
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     vectors = spark.createDataFrame([], "vec_id long, vector array<bigint>")
