@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,9 @@ tbody td tfoot th thead title tr ul""".split())
 ASIDE = frozenset("""aside button datalist dialog footer form head header iframe menu nav noscript object script select
 style svg template textarea title""".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+PARAGRAPH = frozenset(["p"])
+#: Elements around all of a page's text, whatever they are called.
+WHOLE = frozenset("body html main".split())
 #: Elements that hold a region of a page.
 REGIONS = frozenset("article body div main section td".split())
 #: Words in class names and ids of elements around an article.
@@ -28,6 +32,20 @@ AROUND = frozenset("""ad ads advert advertisement adverts alert banner breadcrum
 cookie cookies disqus footer menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted
 related replies reply respond share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
 ROLES = frozenset("alert banner complementary contentinfo dialog menu menubar navigation search".split())
+ROWS = frozenset("tbody tfoot thead tr".split())
+CELLS = frozenset("caption td th".split())
+#: What the start of an element ends, if that is open and no element of the second set stands in between.
+ENDED = {
+    "li": (frozenset(["li"]), frozenset("menu ol ul".split())),
+    **dict.fromkeys(("dd", "dt"), (frozenset(["dd", "dt"]), frozenset(["dl"]))),
+    **dict.fromkeys(("td", "th"), (CELLS, frozenset(["table", "tr"]))),
+    "tr": (CELLS | {"tr"}, frozenset(["table"])),
+    **dict.fromkeys(("tbody", "tfoot", "thead"), (CELLS | ROWS, frozenset(["table"]))),
+    "option": (frozenset(["option"]), frozenset("datalist optgroup select".split())),
+    **dict.fromkeys(("article", "body", "main"), (frozenset("head header nav".split()), frozenset())),
+}
+#: Open elements among which the one that a tag ends is sought.
+NESTED = 1000
 
 
 def is_around(attributes: list[tuple[str, str | None]]) -> bool:
@@ -43,69 +61,105 @@ def is_around(attributes: list[tuple[str, str | None]]) -> bool:
     return False
 
 
+class Element(NamedTuple):
+    """An open element, with what holds for the text in it."""
+
+    tag: str = ""
+    region: int = 0
+    skipped: bool = False
+
+
 class Lines(HTMLParser):
-    """Collects a page's lines: text, number of tags, and the region that each stands in."""
+    """Collects a page's lines: text, number of tags, the region that each stands in, and whether that is an article."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int, bool]] = []
         self.text: list[str] = []
         self.tags = 0
-        self.skipped, self.depth = "", 0
-        self.open: list[tuple[str, int]] = []  # regions; all that an article or main element holds is one
-        self.regions = [("", 0)]  # tag and enclosing region
+        self.open = [Element()]
+        self.count: Counter[str] = Counter()
+        self.regions = [("", 0)]  # tag and enclosing region; all that an article or main element holds is one
 
     def end_line(self) -> None:
         words = "".join(self.text).split()
         if words:
-            region = self.open[-1] if self.open else ("", 0)
-            self.lines.append((" ".join(words), self.tags, region[1], region[0] == "article"))
+            region = self.open[-1].region
+            self.lines.append((" ".join(words), self.tags, region, self.regions[region][0] == "article"))
             self.tags = 0
         self.text.clear()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.skipped:
-            # A new line ends a paragraph, an article ends a menu that was never closed.
-            if self.skipped == "p" and tag in LINES or self.skipped in ("nav", "header", "head") and tag in (
-                    "article", "main", "body"):
-                self.skipped = ""
-            else:
-                self.depth += tag == self.skipped
-                return
+    def count_tag(self, tag: str) -> None:
         self.tags += 1
         if tag in LINES:
             self.end_line()
+
+    def end(self, tags: frozenset[str], border: frozenset[str], all_of_them: bool = False) -> Element | None:
+        """Ends the innermost (or outermost) open element of ``tags`` inside ``border``, with all that it holds."""
+        found = 0
+        if any(self.count[t] for t in tags):
+            for i in range(len(self.open) - 1, max(0, len(self.open) - NESTED), -1):
+                tag = self.open[i].tag
+                if tag in tags:
+                    found = i
+                    if not all_of_them:
+                        break
+                elif tag in border:
+                    break
+        if not found:
+            return None
+        ended = self.open[found]
+        self.count.subtract(x.tag for x in self.open[found:])
+        del self.open[found:]
+        return ended
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        skipped = self.open[-1].skipped
+        if not skipped:
+            self.count_tag(tag)
+        if tag in LINES and tag != "br" and self.count["p"]:
+            self.end(PARAGRAPH, CELLS | {"table"})
+        if tag in ENDED:
+            self.end(*ENDED[tag], all_of_them=True)
+        if skipped and not self.open[-1].skipped:
+            self.count_tag(tag)
         if tag in EMPTY:
             return
-        if tag in ASIDE or attrs and tag not in ("html", "body", "main") and is_around(attrs):
-            self.skipped, self.depth = tag, 1
-        elif tag in REGIONS:
-            kind, region = self.open[-1] if self.open else self.regions[0]
-            # Sections divide the text of the element that they stand in.
-            if kind != "article" and (tag != "section" or kind in ("", "body")):
-                kind = "article" if tag in ("article", "main") else tag
-                self.regions.append((kind, region))
-                region = len(self.regions) - 1
-            self.open.append((kind, region))
+        _, region, skipped = self.open[-1]
+        if not skipped:
+            skipped = tag in ASIDE or bool(attrs) and tag not in WHOLE and is_around(attrs)
+            if tag in REGIONS and not skipped:
+                kind = self.regions[region][0]
+                # Sections divide the text of the element that they stand in.
+                if kind != "article" and (tag != "section" or kind in ("", "body")):
+                    self.regions.append(("article" if tag in ("article", "main") else tag, region))
+                    region = len(self.regions) - 1
+        self.open.append(Element(tag, region, skipped))
+        self.count[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in EMPTY:
             self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if self.skipped:
-            self.depth -= tag == self.skipped
-            if not self.depth:
-                self.skipped = ""
-            return
-        self.tags += 1
-        if tag in LINES:
-            self.end_line()
-        if tag in REGIONS and self.open:
-            self.open.pop()
+        inside = self.open[-1]
+        if not inside.skipped:
+            self.count_tag(tag)
+        if tag in ENDED and tag not in REGIONS:
+            border = ENDED[tag][1]
+        elif tag in CELLS or tag == "table":
+            border = frozenset(["table"])
+        elif tag in ASIDE:
+            border = frozenset()
+        else:
+            border = CELLS | {"table"} if tag in LINES else LINES
+        ended = self.end(frozenset([tag]), border)
+        # The end of what holds a skipped element counts, the skipped one's own doesn't.
+        if ended and inside.skipped and not ended.skipped:
+            self.count_tag(tag)
 
     def handle_data(self, data: str) -> None:
-        if not self.skipped:
+        if not self.open[-1].skipped:
             self.text.append(data)
 
 

@@ -239,6 +239,15 @@ def test_main_text_keeps_all_inside_the_content_region():
     assert text.endswith("first last")
 
 
+@pytest.mark.parametrize("start", [
+    '<ul><li class="share">Share<li>Print</ul>', '<table><tr><td class="nav">menu<td>cell</table>',
+    '<table><tr class="ad"><td>x<tr><td>y</table>', '<dl><dt class="ad">x<dd>y</dl>',
+    '<section><div class="ad">buy</section>', "<div><aside>see also</div>"])
+def test_skipped_elements_end_without_end_tags(start):
+    assert pages.main_text(f"<body>{start}<article><p>The text.</article>") == "The text."
+    assert pages.main_text(f"<article>{start}<p>{'The text. ' * 9}</article>").endswith("The text.")
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     vectors = spark.createDataFrame([], "vec_id long, vector array<bigint>")
