@@ -31,6 +31,11 @@ REGIONS = frozenset("article body div main section td".split())
 AROUND = frozenset("""ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments consent
 cookie cookies disqus footer menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted
 related replies reply respond share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
+#: Those of them that stand for a text of its own, however long it is beside the article.
+APART = frozenset("comment comments consent cookie cookies disqus related replies reply respond".split())
+#: First and last parts of names that tell an element's topic, state or layout and not what it is.
+TOPICS = frozenset("category format has layout no status tag topic type with without".split())
+STATES = frozenset("closed disabled enabled open".split())
 ROLES = frozenset("alert banner complementary contentinfo dialog menu menubar navigation search".split())
 ROWS = frozenset("tbody tfoot thead tr".split())
 CELLS = frozenset("caption td th".split())
@@ -48,17 +53,21 @@ ENDED = {
 NESTED = 1000
 
 
-def is_around(attributes: list[tuple[str, str | None]]) -> bool:
-    """Whether an element's names or role mark it as no part of an article."""
+def is_hidden(attributes: list[tuple[str, str | None]]) -> bool:
+    """Whether an element is hidden or its role marks it as no part of an article."""
+    return any(key == "hidden" or key == "role" and value in ROLES for key, value in attributes)
+
+
+def around(attributes: list[tuple[str, str | None]]) -> set[str]:
+    """The words in an element's names that mark it as no part of an article."""
+    found = set()
     for key, value in attributes:
-        if key == "hidden" or key == "role" and value in ROLES:
-            return True
         if key in ("class", "id") and value:
             for name in value.lower().split():
                 parts = re.split(r"[-_]+", name)
-                if parts[0] not in ("has", "no", "with", "without") and not AROUND.isdisjoint((parts[0], parts[-1])):
-                    return True
-    return False
+                if parts[0] not in TOPICS and parts[-1] not in STATES:
+                    found |= AROUND.intersection((parts[0], parts[-1]))
+    return found
 
 
 class Element(NamedTuple):
@@ -66,20 +75,30 @@ class Element(NamedTuple):
 
     tag: str = ""
     region: int = 0
+    named: int = -1  # the innermost element around it whose name is no article's
+    hidden: bool = False
     skipped: bool = False
+    linked: bool = False
 
 
 class Lines(HTMLParser):
-    """Collects a page's lines: text, number of tags, the region that each stands in, and whether that is an article."""
+    """Collects a page's lines: text, number of tags, the region that each stands in, and whether that is an article.
 
-    def __init__(self) -> None:
+    Elements with names of ``AROUND`` are skipped, but for those whose numbers are in ``spared``.
+    """
+
+    def __init__(self, spared: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
+        self.spared = spared
         self.lines: list[tuple[str, int, int, bool]] = []
         self.text: list[str] = []
         self.tags = 0
         self.open = [Element()]
         self.count: Counter[str] = Counter()
         self.regions = [("", 0)]  # tag and enclosing region; all that an article or main element holds is one
+        self.names: list[tuple[int, bool]] = []  # the named element around each, and whether it's a text apart
+        self.sizes = [[0, 0]]  # characters outside links, in all and in articles; first those outside named elements
+        self.articles = [0, 0]  # in all and outside named elements
 
     def end_line(self) -> None:
         words = "".join(self.text).split()
@@ -125,16 +144,26 @@ class Lines(HTMLParser):
             self.count_tag(tag)
         if tag in EMPTY:
             return
-        _, region, skipped = self.open[-1]
-        if not skipped:
-            skipped = tag in ASIDE or bool(attrs) and tag not in WHOLE and is_around(attrs)
-            if tag in REGIONS and not skipped:
+        _, region, named, hidden, skipped, linked = self.open[-1]
+        if not hidden:
+            if tag in ASIDE or attrs and tag not in WHOLE and is_hidden(attrs):
+                hidden = skipped = True
+            elif attrs and tag not in WHOLE and (words := around(attrs)):
+                self.names.append((named, not APART.isdisjoint(words)))
+                self.sizes.append([0, 0])
+                named = len(self.names) - 1
+                skipped = skipped or named not in self.spared
+            if tag in REGIONS and not hidden:
                 kind = self.regions[region][0]
+                if tag in ("article", "main"):
+                    self.articles[0] += 1
+                    self.articles[1] += named < 0
                 # Sections divide the text of the element that they stand in.
                 if kind != "article" and (tag != "section" or kind in ("", "body")):
                     self.regions.append(("article" if tag in ("article", "main") else tag, region))
                     region = len(self.regions) - 1
-        self.open.append(Element(tag, region, skipped))
+            linked = linked or tag == "a" and any(key == "href" for key, _ in attrs)
+        self.open.append(Element(tag, region, named, hidden, skipped, linked))
         self.count[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -159,8 +188,36 @@ class Lines(HTMLParser):
             self.count_tag(tag)
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1].skipped:
+        inside = self.open[-1]
+        if not inside.skipped:
             self.text.append(data)
+        if not inside.hidden and not inside.linked:
+            size, n = self.sizes[inside.named + 1], len(data.strip())
+            size[0] += n
+            if self.regions[inside.region][0] == "article":
+                size[1] += n
+
+    def holding_most(self) -> frozenset[int]:
+        """The named elements that hold most of the page's text, or of its articles' if one stands outside them.
+
+        Texts apart count only where the page has an article and all text is in them.
+        """
+        in_article = self.articles[1] > 0
+        for apart in (True, False):
+            sizes = [list(x) for x in self.sizes]
+            for i in range(len(self.names) - 1, -1, -1):
+                outer, own = self.names[i]
+                if not (apart and own):
+                    for k in (0, 1):
+                        sizes[outer + 1][k] += sizes[i + 1][k]
+            if sizes[0][0] or not self.articles[0]:
+                break
+        most: set[int] = set()
+        for i, (outer, own) in enumerate(self.names):
+            if (outer < 0 or outer in most) and not (apart and own) and \
+                    2 * sizes[i + 1][in_article] > sizes[0][in_article]:
+                most.add(i)
+        return frozenset(most)
 
 
 def smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -170,6 +227,14 @@ def smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
     return np.convolve(np.pad(values, reach, mode="edge"), weights / weights.sum(), mode="valid")
 
 
+def page_lines(html: str, spared: frozenset[int] = frozenset()) -> Lines:
+    parser = Lines(spared)
+    parser.feed(html)
+    parser.close()
+    parser.end_line()
+    return parser
+
+
 def main_text(html: str, sigma: float = 1.0) -> str:
     """The article of a page, its lines joined by single spaces.
 
@@ -179,10 +244,9 @@ def main_text(html: str, sigma: float = 1.0) -> str:
     its short lines too.  All that stands inside a region with a tenth or more
     of the clusters' text belongs to it, such as tables and closing sections.
     """
-    parser = Lines()
-    parser.feed(html)
-    parser.close()
-    parser.end_line()
+    parser = page_lines(html)
+    if spared := parser.holding_most():
+        parser = page_lines(html, spared)
     lines = [x for x in parser.lines if x[3]] or parser.lines
     if len({x[2] for x in lines}) > 1:
         ratio = smoothed(np.array([len(text) / max(1, tags) for text, tags, *_ in lines]), sigma)

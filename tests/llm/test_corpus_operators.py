@@ -242,12 +242,24 @@ def test_main_text_keeps_all_inside_the_content_region():
 @pytest.mark.parametrize("start", [
     '<ul><li class="share">Share<li>Print</ul>', '<table><tr><td class="nav">menu<td>cell</table>',
     '<table><tr class="ad"><td>x<tr><td>y</table>', '<dl><dt class="ad">x<dd>y</dl>',
-    '<section><div class="ad">buy</section>', "<div><aside>see also</div>"])
+    '<section><div class="ad">buy</section>', '<div class="ad">buy', "<div><aside>see also</div>"])
 def test_skipped_elements_end_without_end_tags(start):
     assert pages.main_text(f"<body>{start}<article><p>The text.</article>") == "The text."
     assert pages.main_text(f"<article>{start}<p>{'The text. ' * 9}</article>").endswith("The text.")
 
 
+@pytest.mark.parametrize("page", [
+    '<article class="post category-newsletter"><p>The text.</article>',
+    '<article class="post tag-social"><p>The text.</article><article><p></article>',
+    '<div id="page" class="sidebar-right"><div class="sidebar">aside</div><article><p>The text.</article></div>',
+    '<div id="page" class="sidebar-right"><div class="sidebar">aside</div><p>The text.</div>',
+    '<div class="related"><article><p>The text.</article></div>',
+    '<article><p>The text.</article><div class="cookie-notice">we use cookies, and many of them</div>',
+    '<div><p>The text.</div><div class="comments"><article>a reader says more than that</article></div>'])
+def test_names_never_drop_the_article(page):
+    assert pages.main_text(f"<body>{page}") == "The text."
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     vectors = spark.createDataFrame([], "vec_id long, vector array<bigint>")
