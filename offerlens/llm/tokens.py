@@ -32,6 +32,19 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
         return f.read()
 
 
+def split_chunks(text: bytes) -> list[bytes]:
+    """A text's chunks between ASCII white space, in lower case where that leaves their ids as they are.
+
+    The tokenizer ignores case, but for its special tokens.  It composes
+    letters and marks first, and some marks compose with small letters only.
+    """
+    if b"<|" in text:
+        return text.split()
+    if b"\xcc" in text or b"\xcd" in text:  # the first bytes of all marks that compose with ASCII letters
+        return [c.lower() if c.isascii() else c for c in text.split()]
+    return text.lower().split()
+
+
 class WordTokenizer:
     """Token ids by a tokenizer whose tokens never span white space.
 
@@ -48,8 +61,7 @@ class WordTokenizer:
 
     def ids(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
-        # The tokenizer ignores case, but for its special tokens.
-        chunks = [(text if b"<|" in text else text.lower()).split() for text in texts]
+        chunks = [split_chunks(text) for text in texts]
         known = self.known
         new = list(set().union(*chunks).difference(known))
         local = {}

@@ -89,6 +89,17 @@ def test_packing_is_a_round_trip(docs):
         assert sum(p.length for p in sequence) <= 256
 
 
+def test_capitals_with_marks_keep_their_ids():
+    from tokenizers import Tokenizer
+
+    content = tokens.tokenizer_file("word_bpe_49k.json").decode()
+    texts = [f"An {letters}a End" for letters in
+             ("J\u030c", "H\u0331", "T\u0308", "W\u030a", "Y\u030a", "E\u0301", "J\u0591\u030c", "\u00c9 J")]
+    expected = [Tokenizer.from_str(content).encode(t, add_special_tokens=False).ids for t in texts]
+    assert [np.frombuffer(x, "<u4").tolist() for x in tokens.WordTokenizer(content).ids([t.encode() for t in texts])] \
+        == expected
+
+
 def test_packing_keeps_to_the_limit_of_loss(spark):
     rows = spark.createDataFrame([(i, "ask me " * 20, "an answer " * (i % 7)) for i in range(50)],
                                  "doc_id long, prompt string, text string")
