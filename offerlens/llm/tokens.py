@@ -22,8 +22,8 @@ from offerlens.llm.words import map_texts
 REMEMBERED = 800_000
 #: How the byte-level vocabulary's texts are split before merging.
 PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-#: White space longer than this is encoded in pieces; the splitter's stack can't hold much longer runs.
-LONGEST_GAP = re.compile(r"\s{4096}")
+#: White space this long is split here; the splitter's stack can't hold much longer runs.  To it, \x1c to \x1f are none.
+LONG_GAP = re.compile(r"[^\S\x1c-\x1f]{4096,}")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
@@ -94,13 +94,25 @@ def byte_encoding(content: bytes) -> tuple[object, np.ndarray]:
     return tiktoken.Encoding("byte", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), spans
 
 
+@lru_cache(maxsize=2)
+def unsplit(encoding: object) -> object:
+    """The same encoding for texts that aren't split before merging."""
+    import tiktoken
+
+    ranks = {token: encoding.encode_single_token(token) for token in encoding.token_byte_values()}
+    return tiktoken.Encoding("unsplit", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+
+
 def encode_whole(encoding: object, text: str) -> np.ndarray:
-    """The token ids of a text, white space beyond ``LONGEST_GAP`` in pieces."""
-    pieces, at = [], 0
-    for gap in LONGEST_GAP.finditer(text):
-        pieces.append(text[at:gap.end()])
-        at = gap.end()
-    return np.concatenate([np.array(encoding.encode_ordinary(p), np.int64) for p in [*pieces, text[at:]]])
+    """The token ids of a text, whose white space may be of any length."""
+    parts, at = [], 0
+    for gap in LONG_GAP.finditer(text):
+        # The last character before a word is split from the others and may belong to the word.
+        end = gap.end() - (gap.end() < len(text))
+        parts += [encoding.encode_ordinary(text[at:gap.start()]),
+                  unsplit(encoding).encode_ordinary(text[gap.start():end])]
+        at = end
+    return np.concatenate([np.array(p, np.int64) for p in [*parts, encoding.encode_ordinary(text[at:])]])
 
 
 def attributed(text: bytes, encoding: object, spans: np.ndarray, rule: str) -> tuple[np.ndarray, np.ndarray]:

@@ -119,6 +119,15 @@ def test_line_tokens_add_up(docs, rule):
         assert sum(got[doc_id].values()) == len(encoding.encode_ordinary(text or ""))
 
 
+@pytest.mark.parametrize("gap", [" ", "\n", "\t ", "\u3000", "\n\x1c"])
+def test_long_white_space_is_encoded_with_the_text(gap):
+    encoding, _ = tokens.byte_encoding(tokens.tokenizer_file("byte_bpe_50k.tiktoken"))
+    for length in (4095, 4096, 4097, 8192):
+        for text in (f"a{(gap * length)[:length]}word", (gap * length)[:length], f"{' ' * length}.{' ' * length}b"):
+            assert tokens.encode_whole(encoding, text).tolist() == encoding.encode_ordinary(text)
+    assert len(tokens.encode_whole(encoding, " " * 1_000_000 + "word")) == 1_000_000
+
+
 def test_token_over_a_border_goes_by_the_rule():
     class Fixed:  # one token for "a\n\nb", another for "c"
         def encode_ordinary(self, _):
