@@ -5,6 +5,9 @@ against a text's lower-case words joined by single spaces, between word
 borders; the keyword is a word every match contains, and only texts that hold
 it are searched.  ``#`` before a label marks the phrases that are reported
 wherever they stand, even inside a longer statement.
+
+Repeats of a group are bounded: the matcher calls itself for each, so a long
+text could use up its stack.
 """
 
 RULES = r"""
@@ -200,7 +203,7 @@ public-domain | domain | public domain (?:dedication|mark|work|software|notice)
 proprietary | proprietary | proprietary and confidential
 proprietary | proprietary | proprietary (?:license|software)
 proprietary | reproduced | no part of this (?:publication|book|work|document|site) may be reproduced
-proprietary | permission | (?:may not be|not to be) (?:reproduced|copied|redistributed) without (?:prior |written |express )*permission
+proprietary | permission | (?:may not be|not to be) (?:reproduced|copied|redistributed) without (?:prior |written |express ){0,8}permission
 proprietary | prohibited | unauthori[sz]ed (?:copying|use|reproduction|distribution)(?: [a-z]+){0,8} (?:is )?(?:strictly )?prohibited
 eula | eula | (?:under )?(?:the )?(?:this )?eula
 eula | agreement | end user licen[sc]e agreement

@@ -52,6 +52,18 @@ def test_every_license_rule_holds_its_keyword():
         assert re.search(rf"(?<![a-z0-9]){rule['keyword']}(?![a-z0-9])", rule["pattern"]), rule
 
 
+def test_no_license_rule_repeats_a_group_without_bound():
+    assert not [r for r in license_rules.parse() if re.search(r"\)(?:[*+]|\{\d+,\})", r["pattern"])]
+
+
+def test_long_runs_of_license_words_are_scanned(spark):
+    long = "may not be copied without " + "prior written " * 20000 + "permission"
+    rows = spark.createDataFrame([(1, long), (2, "Not to be copied without prior written permission.")],
+                                 "doc_id long, text string")
+    got = {r.doc_id: [d.label for d in r.detections or []] for r in licenses.scan(rows).collect()}
+    assert got == {1: [], 2: ["proprietary"]}
+
+
 def test_license_places(docs):
     got = {r.doc_id: r for r in licenses.scan(docs).collect()}
     for doc_id, text in pairs(docs):
