@@ -1,17 +1,38 @@
 """Row layout for iterative algorithms.
 
 MLlib samples rows by partition, so a model depends on how its rows are laid
-out.  A layout by key makes it depend on the rows alone.
+out.  A layout by key makes it depend on the rows and the number of parts alone.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
-#: MLlib runs a job for each tree level or solver step, so more partitions pay off with millions of rows only.
-FIT_PARTITIONS = 8
+#: MLlib runs a job for each tree level or solver step, so a part must hold enough rows to outweigh its task.
+ROWS_PER_PART = 50_000
+
+
+def parts_for(rows: int, rows_per_part: int = ROWS_PER_PART) -> int:
+    """How many parts ``rows`` rows are fit in."""
+    return max(1, -(-rows // rows_per_part))
+
+
+def by_key(df: DataFrame, keys: list[str], partitions: int | None = None) -> DataFrame:
+    """``df`` in ``partitions`` parts by a hash of ``keys``, each in the order of the keys.
+
+    Without a number the rows are counted, so ``df`` should be read from files.
+    """
+    return df.repartition(partitions or parts_for(df.count()), *keys).sortWithinPartitions(*keys)
 
 
-def by_key(df: DataFrame, keys: list[str], partitions: int = FIT_PARTITIONS) -> DataFrame:
-    """``df`` in ``partitions`` parts by a hash of ``keys``, each in the order of the keys."""
-    return df.repartition(partitions, *keys).sortWithinPartitions(*keys)
+@contextmanager
+def held(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` in memory for as long as the block runs."""
+    df = df.cache()
+    try:
+        yield df
+    finally:
+        df.unpersist()

@@ -1,13 +1,15 @@
-"""Boosted-tree settings search by cross-validated normalized entropy.
-
-A trial is a distributed five-fold cross-validation (``gbdt.cv_curve``); its
-score is the lowest mean held-out NE over rounds.  The first trials draw
-settings at random, the rest maximise expected improvement under a Gaussian
-process fitted to the trials so far.  Only the proposal of the next point,
-over at most a few dozen finished trials, runs on the driver.
-
-Each finished trial is written as its own small Parquet folder, so a search
-that stops resumes from the completed trials and never repeats one.
+"""Boosted-tree settings search by normalized entropy.
+
+``tune`` scores each trial by five-fold cross-validation (``gbdt.cv_curve``),
+``race`` by one set of held rows.  The first trials of ``tune`` draw settings at
+random, the rest maximise expected improvement under a Gaussian process.  A
+trial starts with a short run and goes on only while it promises to win.  A run
+that stops after r rounds is the whole truth about the same settings with r
+rounds, and the later proposals learn from it as such.
+
+Each finished run is written as its own small Parquet folder, so a search that
+stops resumes from these.  Only the proposal of the next points, over at most a
+few dozen finished runs, happens on the driver.
 """
 
 from __future__ import annotations
@@ -62,9 +64,11 @@ def to_unit(point: dict) -> np.ndarray:
     return np.array([(point[n] - lo) / (hi - lo) for n, (lo, hi, _) in RANGES.items()])
 
 
-def random_points(n: int, seed: int) -> list[dict]:
+def random_points(n: int, seed: int, **least: float) -> list[dict]:
+    """``n`` random points; ``least`` raises the values of a setting that lie below."""
     rng = np.random.default_rng(seed)
-    return [from_unit(rng.random(len(RANGES))) for _ in range(n)]
+    points = [from_unit(rng.random(len(RANGES))) for _ in range(n)]
+    return [p | {name: max(p[name], low) for name, low in least.items()} for p in points]
 
 
 def _gp_posterior(x: np.ndarray, y: np.ndarray, cand: np.ndarray, length: float = 0.25,
@@ -94,24 +98,31 @@ def expected_improvement(x: np.ndarray, y: np.ndarray, cand: np.ndarray, xi: flo
     return gain * cdf + std * pdf
 
 
-def propose(done: list[Trial], n: int, seed: int, candidates: int = 4096) -> list[dict]:
-    """``n`` points by expected improvement; within a batch each chosen point
-    is assumed to score its predicted mean before choosing the next."""
+def observed(point: dict, rounds: int) -> np.ndarray:
+    """Coordinates of a run of ``rounds`` rounds; rounds count by their logarithm, as early ones matter most."""
+    return np.append(to_unit(point)[1:], math.log(rounds) / math.log(RANGES["rounds"][1]))
+
+
+def propose(runs: list[tuple[dict, int, float]], n: int, seed: int, candidates: int = 4096) -> list[dict]:
+    """``n`` points by expected improvement over finished runs (settings, rounds, NE).
+
+    Within a batch each chosen point is assumed to score its predicted mean
+    before the next is chosen.
+    """
     rng = np.random.default_rng(seed)
-    x = np.array([to_unit(t.point) for t in done])
-    y = np.array([t.cv_ne for t in done])
-    keep = np.isfinite(y)
-    x, y = x[keep], y[keep]
+    runs = [r for r in runs if math.isfinite(r[2])]
+    x = np.array([observed(point, rounds) for point, rounds, _ in runs])
+    y = np.array([ne for _, _, ne in runs])
     out = []
     for _ in range(n):
-        cand = rng.random((candidates, len(RANGES)))
-        if len(y) < 2:
-            best = cand[0]
-        else:
-            best = cand[int(np.argmax(expected_improvement(x, y, cand)))]
-            mean, _ = _gp_posterior(x, y, best[None, :])
-            x, y = np.vstack([x, best]), np.append(y, mean[0])
-        out.append(from_unit(best))
+        points = [from_unit(u) for u in rng.random((candidates, len(RANGES)))]
+        best = 0
+        if len(y) > 1:
+            places = np.array([observed(p, p["rounds"]) for p in points])
+            best = int(np.argmax(expected_improvement(x, y, places)))
+            mean, _ = _gp_posterior(x, y, places[best:best + 1])
+            x, y = np.vstack([x, places[best]]), np.append(y, mean[0])
+        out.append(points[best])
     return out
 
 
@@ -126,9 +137,13 @@ def _best_round(trial: int, point: dict, curve: list[float]) -> Trial:
     return Trial(trial, point, idx + 1, ne)
 
 
-def run_trial(frame: DataFrame, trial: int, point: dict, seed: int, fold_col: str, k: int) -> Trial:
-    curve, _ = gbdt.cv_curve(frame, settings_of(point, seed), fold_col=fold_col, k=k)
-    return _best_round(trial, point, curve)
+def _order(t: Trial) -> tuple:
+    return math.isnan(t.cv_ne), t.cv_ne, t.trial
+
+
+def still_falling(t: Trial, rounds: int) -> bool:
+    """Whether the best round so far lies in the second half of a run of ``rounds`` rounds."""
+    return 2 * t.best_round > rounds
 
 
 class TrialLog:
@@ -155,52 +170,65 @@ class TrialLog:
         df.coalesce(1).write.mode("overwrite").parquet(f"{self.folder}/trial={trial.trial:04d}")
 
 
-def tune(frame: DataFrame, log: TrialLog, n_random: int = 15, n_guided: int = 25, seed: int = 0,
-         fold_col: str = "fold", k: int = 5, random_batch: int = 5) -> DataFrame:
+def tune(frame: DataFrame, folder: str, n_random: int = 15, n_guided: int = 25, seed: int = 0,
+         fold_col: str = "fold", k: int = 5, batch: int = 5, first_rounds: int = 5, keep: int = 4) -> DataFrame:
     """Run (or resume) the search and return the trials table with ``best``.
 
-    Random trials are independent and run ``random_batch`` at a time.  Each
-    guided trial is chosen by the scores of all trials before it.  Finished
-    trials of an earlier run are kept, and only missing ones run.
+    ``batch`` trials run at a time, each first for ``first_rounds`` rounds.  A
+    trial goes on for three times as many, and so on up to its own number,
+    while its NE still falls and is in the best 1/``keep`` of all trials that
+    ran as long.  Guided trials are chosen by all runs before their batch.
+    Finished runs under ``folder`` are kept, and only missing ones run.
     """
-    done = {t.trial: t for t in log.done()}
-    randoms = random_points(n_random, seed)
-
-    def run(job):
-        number, point = job
-        trial = run_trial(frame, number, point, seed, fold_col, k)
-        log.add(trial)
-        return trial
-
-    todo = [(i + 1, p) for i, p in enumerate(randoms) if (i + 1) not in done]
-    with ThreadPoolExecutor(max_workers=max(1, random_batch)) as pool:
-        for trial in pool.map(run, todo):
-            done[trial.trial] = trial
-    for number in range(n_random + 1, n_random + n_guided + 1):
-        if number not in done:
-            before = [done[t] for t in sorted(done) if t < number]
-            done[number] = run((number, propose(before, 1, seed + number)[0]))
-    rows = [done[t].row() for t in sorted(done)]
-    table = frame.sparkSession.createDataFrame(rows, TRIAL_SCHEMA)
-    finite = [r for r in rows if not math.isnan(r[-1])]
-    best = min(finite, key=lambda r: (r[-1], r[0]))[0] if finite else None
-    return table.withColumn("best", F.col("trial") == F.lit(best))
+    spark, folder = frame.sparkSession, folder.rstrip("/")
+    runs: dict[int, dict[int, Trial]] = {}  # by rounds, then trial
+    points: dict[int, dict] = {}
+
+    def carry_out(new: dict[int, dict]) -> None:
+        points.update(new)
+        running, rounds = dict.fromkeys(new, first_rounds), first_rounds
+        while running:
+            log = TrialLog(spark, f"{folder}/rounds={rounds}")
+            done = {t.trial: t for t in log.done()}
+
+            def run(number: int, log: TrialLog = log) -> Trial:
+                curve, _ = gbdt.cv_curve(frame, settings_of(points[number], seed, running[number]), fold_col=fold_col, k=k)
+                trial = _best_round(number, points[number], curve)
+                log.add(trial)
+                return trial
+
+            with ThreadPoolExecutor(max_workers=batch) as pool:
+                done.update({t.trial: t for t in pool.map(run, [i for i in running if i not in done])})
+            as_long = runs.setdefault(rounds, {})
+            as_long.update({i: done[i] for i in running})
+            leading = {t.trial for t in sorted(as_long.values(), key=_order)[:max(1, len(as_long) // keep)]}
+            rounds *= 3
+            running = {i: min(rounds, points[i]["rounds"]) for i, ran in running.items()
+                       if i in leading and ran < points[i]["rounds"] and still_falling(done[i], ran)}
+
+    carry_out(dict(enumerate(random_points(n_random, seed), 1)))
+    for at in range(n_random + 1, n_random + n_guided + 1, batch):
+        known = [(t.point, min(rounds, t.point["rounds"]), t.cv_ne) for rounds in runs for t in runs[rounds].values()]
+        some = propose(known, min(batch, n_random + n_guided + 1 - at), seed + at)
+        carry_out(dict(enumerate(some, at)))
+    best_runs = {i: min((r[i] for r in runs.values() if i in r), key=_order) for i in points}
+    rows = [best_runs[i].row() for i in sorted(best_runs)]
+    winner = min(best_runs.values(), key=_order, default=None)
+    best = winner.trial if winner and math.isfinite(winner.cv_ne) else None
+    return spark.createDataFrame(rows, TRIAL_SCHEMA).withColumn("best", F.col("trial").eqNullSafe(F.lit(best)))
 
 
 def race(rows: DataFrame, held: DataFrame, folder: str, n: int = 40, seed: int = 0, first_rounds: int = 10,
-         keep: int = 4, parallelism: int = 8) -> list[Trial]:
+         keep: int = 4, parallelism: int = 8, **least: float) -> list[Trial]:
     """Random candidates scored by their lowest NE on ``held`` after any round, best first.
 
     All run ``first_rounds`` rounds; the best one in ``keep`` go on for three
-    times as many, and so on, until the leader alone runs all its rounds.  A
-    longer run repeats the trees of the shorter one, so scores only get better
-    and the best candidate is never among those that stop.  Each finished run
-    is saved under ``folder``, and a stopped race resumes from these.
+    times as many while their NE still falls, and so on, until a leader alone
+    runs all its rounds.  A longer run repeats the trees of the shorter one, so
+    scores only get better.  ``least`` bounds settings from below.  Each finished
+    run is saved under ``folder``, and a stopped race resumes from these.
     """
-    def order(t: Trial) -> tuple:
-        return math.isnan(t.cv_ne), t.cv_ne, t.trial
-
-    points = dict(enumerate(random_points(n, seed), 1))
+    points = dict(enumerate(random_points(n, seed, **least), 1))
     running, scores, rounds = list(points), {}, first_rounds
     while running:
         log = TrialLog(rows.sparkSession, f"{folder.rstrip('/')}/rounds={rounds}")
@@ -215,10 +243,8 @@ def race(rows: DataFrame, held: DataFrame, folder: str, n: int = 40, seed: int =
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
             done.update({t.trial: t for t in pool.map(run, [i for i in running if i not in done])})
         scores.update({i: done[i] for i in running})
-        ranked = sorted((scores[i] for i in running), key=order)
-        following = [t.trial for t in ranked[:max(1, len(ranked) // keep)]]
-        whole = max(points[i]["rounds"] for i in following)
-        if rounds >= whole:
-            break
-        running, rounds = following, whole if len(following) == 1 else rounds * 3
-    return sorted(scores.values(), key=order)
+        ranked = sorted((scores[i] for i in running), key=_order)
+        running = [t.trial for t in ranked[:max(1, len(ranked) // keep)]
+                   if still_falling(t, rounds) and rounds < points[t.trial]["rounds"]]
+        rounds = max(points[i]["rounds"] for i in running) if len(running) == 1 else rounds * 3
+    return sorted(scores.values(), key=_order)

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerlens import session as S
-from offerlens.functions.partitioning import by_key
+from offerlens.functions.partitioning import by_key, held
 from offerlens.ml import evaluation, gbdt, logistic, tuning
 from offerlens.operators import features, sampling, splitting
 from offerlens.plans.feature_build import FeatureBuild
@@ -33,31 +33,38 @@ from offerlens.sources.store import TableStore, _Files
 
 KEY = ("person", "offer_id", "received_time")
 SPLITS = ("train", "validation", "test")
-#: Winner of ``ModelRun.later_receipt_trials`` on 8,000 training receipts.  A single tree wins: the history
-#: features of training rows hold their own labels, which further rounds learn and later receipts don't repay.
-CHOSEN = gbdt.GBTSettings(rounds=1, step=0.395, depth=8, feature_share=0.208, min_split_gain=0.053, min_leaf_rows=19)
-
-
 def _digest(*parts) -> str:
     return hashlib.sha1(json.dumps(parts, sort_keys=True, default=str).encode()).hexdigest()[:16]
 
 
+def file_state(spark: SparkSession, data_dir: str) -> str:
+    """A digest of the source files' names, lengths and times of change."""
+    files = _Files(spark)
+    return _digest(data_dir, [files.stamps(f"{data_dir}/{name}.parquet") for name in ("portfolio", "profiles", "transcript")])
+
+
 def data_root(spark: SparkSession, data_dir: str) -> str:
     """This application's folder for what is made of ``data_dir`` as its files are now."""
-    files = _Files(spark)
-    stamps = [files.stamps(f"{data_dir}/{name}.parquet") for name in ("portfolio", "profiles", "transcript")]
-    return f"{S.session_root(spark)}/data-{_digest(data_dir, stamps)}"
+    return f"{S.session_root(spark)}/data-{file_state(spark, data_dir)}"
 
 
 class ModelRun:
-    """Feature table, splits and the three models of one data folder."""
+    """Feature table, splits and the three models of one data folder.
+
+    Without ``settings`` the trees take the winner of a search on the folder's
+    own later receipts (``settings``).  ``partitions`` is the number of parts
+    that models are fit in, by default one for each 50,000 rows; other numbers
+    give other models.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: gbdt.GBTSettings | None = None,
                  seed: int = 0, use_delay: bool = False, root: str | None = None,
-                 resume: bool = True):
+                 resume: bool = True, partitions: int | None = None, candidates: int = 16):
         self.spark = spark
         self.data_dir = data_dir
-        self.settings = settings or replace(CHOSEN, seed=seed)
+        self.given = settings
+        self.partitions = partitions
+        self.candidates = candidates
         self.seed = seed
         self.use_delay = use_delay
         self.root = root or data_root(spark, data_dir)
@@ -79,45 +86,67 @@ class ModelRun:
     @cached_property
     def frame(self) -> DataFrame:
         """Every feature-table row with ``split`` and the ``features`` vector,
-        saved and read back so model fits start from files."""
-        name = f"model_frame_{_digest(self.feature_names, self.seed)}"
-        if self.store.exists(name):
-            return by_key(self.store.load(name), list(KEY)).cache()
-        table = sampling.random_split(self.feature_table, KEY, seed=self.seed)
-        table = table.withColumn(
-            "split", F.when(F.col("training_label") == 0, "test").otherwise(F.col("split")))
-        assembler = VectorAssembler(inputCols=self.feature_names, outputCol="features")
-        out = assembler.transform(table).select(*KEY, "label", "training_label", "split", "features")
-        return by_key(self.store.save(out, name), list(KEY)).cache()
+        saved and read back so model fits and scores start from files."""
+        def build() -> DataFrame:
+            table = sampling.random_split(self.feature_table, KEY, seed=self.seed)
+            table = table.withColumn(
+                "split", F.when(F.col("training_label") == 0, "test").otherwise(F.col("split")))
+            assembler = VectorAssembler(inputCols=self.feature_names, outputCol="features")
+            return assembler.transform(table).select(*KEY, "label", "training_label", "split", "features")
+        return self._saved(f"model_frame_{_digest(self.feature_names, self.seed)}", build)
+
+    def _saved(self, name: str, build) -> DataFrame:
+        return self.store.load(name) if self.store.exists(name) else self.store.save(build(), name)
+
+    def folded(self, rows: DataFrame, name: str) -> DataFrame:
+        """``rows`` with their cross-validation ``fold``, laid out for fitting."""
+        saved = self._saved(f"{name}_{_digest(self.feature_names, self.seed)}",
+                            lambda: sampling.kfold_assign(rows, k=5, seed=self.seed))
+        return by_key(saved, list(KEY), self.partitions)
 
     @cached_property
     def train_rows(self) -> DataFrame:
-        rows = self.frame.where(F.col("split") == "train")
-        return by_key(sampling.kfold_assign(rows, k=5, seed=self.seed), list(KEY)).cache()
+        return self.folded(self.frame.where(F.col("split") == "train"), "train_rows")
+
+    @cached_property
+    def settings(self) -> gbdt.GBTSettings:
+        """The given tree settings, or the best for this data folder, searched once and kept for later sessions."""
+        if self.given:
+            return self.given
+        record = f"{S.shared_dir(self.spark)}/offerlens/settings/" + _digest(
+            file_state(self.spark, self.data_dir), self.feature_names, self.seed, self.candidates, self.partitions)
+        found = self._files.read_text(record)
+        if found:
+            return gbdt.GBTSettings(**json.loads(found))
+        best = self.later_receipt_trials(self.candidates)[0]
+        chosen = replace(tuning.settings_of(best.point, self.seed), rounds=best.best_round)
+        self._files.write_text(record, json.dumps(chosen.as_dict()))
+        return chosen
 
     def later_receipt_trials(self, n: int = 40) -> list[tuning.Trial]:
         """Tree settings by how well they predict each person's later training receipts, best first.
 
         The features are built anew from the earlier ones, as those of the test
         rows are built from training rows.  Random validation rows can't judge
-        this, as their own labels are part of their features.
+        this, as their own labels are part of their features.  Every leaf holds
+        20 rows or more.
         """
         store = TableStore(self.spark, f"{self.root}/later_receipts")
         inner = FeatureBuild(self.spark, self.data_dir, store, resume=True)
         inner.split = store.save(splitting.temporal_split(self.build.training.drop("cutoff", "training_label")), "split")
         assembler = VectorAssembler(inputCols=self.feature_names, outputCol="features")
-        rows = by_key(assembler.transform(inner.feature_table).select(*KEY, "label", "training_label", "features"),
-                      list(KEY)).cache()
-        found = tuning.race(rows.where("training_label = 1"), rows.where("training_label = 0"),
-                            f"{self.root}/later_receipts/trials-{n}-{self.seed}", n=n, seed=self.seed)
-        rows.unpersist()
-        return found
+        rows = store.save(assembler.transform(inner.feature_table).select(*KEY, "label", "training_label", "features"), "rows")
+        with held(by_key(rows, list(KEY), self.partitions)) as laid_out:
+            return tuning.race(laid_out.where("training_label = 1"), laid_out.where("training_label = 0"),
+                               f"{self.root}/later_receipts/trials-{_digest(n, self.seed, self.feature_names, self.partitions)}",
+                               n=n, seed=self.seed, min_leaf_rows=20)
 
     # saved models ---------------------------------------------------------
     def _model_path(self, kind: str, *parts) -> str:
-        return f"{self.root}/models/{kind}-{_digest(self.feature_names, *parts)}"
+        return f"{self.root}/models/{kind}-{_digest(self.feature_names, self.partitions, *parts)}"
 
     def _load_or_fit(self, kind: str, loader, fit, *parts):
+        """The saved model, or a new one from ``fit``, and where it is saved."""
         base = self._model_path(kind, *parts)
         version = self._files.read_text(f"{base}/_current")
         if version:
@@ -130,9 +159,10 @@ class ModelRun:
 
     @cached_property
     def _gbdt(self):
-        return self._load_or_fit("gbdt", GBTClassificationModel,
-                                 lambda: gbdt.train(self.train_rows, self.settings),
-                                 self.settings.as_dict(), self.seed)
+        def fit() -> GBTClassificationModel:
+            with held(self.train_rows) as rows:
+                return gbdt.train(rows, self.settings)
+        return self._load_or_fit("gbdt", GBTClassificationModel, fit, self.settings.as_dict(), self.seed)
 
     @property
     def gbdt_model(self) -> GBTClassificationModel:
@@ -143,10 +173,10 @@ class ModelRun:
         return self._gbdt[1]
 
     def _cv_scores(self, kind: str, rows_fn, features_col: str, *parts) -> DataFrame:
-        name = f"{kind}_cv_{_digest(self.feature_names, *parts)}"
-        if self.store.exists(name):
-            return self.store.load(name)
-        return self.store.save(logistic.fold_scores(rows_fn(), features_col=features_col), name)
+        def build() -> DataFrame:
+            with held(rows_fn()) as rows:
+                return logistic.fold_scores(rows, features_col=features_col)
+        return self._saved(f"{kind}_cv_{_digest(self.feature_names, self.partitions, *parts)}", build)
 
     @cached_property
     def lr_scores(self) -> DataFrame:
@@ -166,22 +196,24 @@ class ModelRun:
     def leaf_counts(self) -> list[int]:
         return gbdt.leaf_counts(self.spark, self.gbdt_path)
 
+    @cached_property
+    def _trees(self) -> str:
+        """Names the fitted trees, for what is made with them."""
+        return _digest(self.feature_names, self.settings.as_dict(), self.seed, self.partitions)
+
     @cached_property
     def hybrid_frame(self) -> DataFrame:
         """All rows with ``hybrid_features``: the features then one-hot leaves,
         saved and read back."""
-        name = f"hybrid_frame_{_digest(self.feature_names, self.settings.as_dict(), self.seed)}"
-        if self.store.exists(name):
-            return by_key(self.store.load(name), list(KEY)).cache()
-        encoder, cols = gbdt.leaf_encoder(self.spark, self.leaf_counts)
-        leaves = gbdt.with_leaves(self.gbdt_model, self.frame)
-        out = gbdt.hybrid_features(leaves, "leaves", self.leaf_counts, encoder, cols).drop("leaves")
-        return by_key(self.store.save(out, name), list(KEY)).cache()
+        def build() -> DataFrame:
+            encoder, cols = gbdt.leaf_encoder(self.spark, self.leaf_counts)
+            leaves = gbdt.with_leaves(self.gbdt_model, self.frame)
+            return gbdt.hybrid_features(leaves, "leaves", self.leaf_counts, encoder, cols).drop("leaves")
+        return self._saved(f"hybrid_frame_{self._trees}", build)
 
     @cached_property
     def hybrid_train_rows(self) -> DataFrame:
-        rows = self.hybrid_frame.where(F.col("split") == "train")
-        return by_key(sampling.kfold_assign(rows, k=5, seed=self.seed), list(KEY)).cache()
+        return self.folded(self.hybrid_frame.where(F.col("split") == "train"), f"hybrid_rows_{self._trees}")
 
     @cached_property
     def hybrid_scores(self) -> DataFrame:
@@ -251,22 +283,19 @@ def gbdt_cv_curve_job(spark: SparkSession, data_dir: str,
                       settings: gbdt.GBTSettings = gbdt.GBTSettings()) -> DataFrame:
     """Five-fold mean held-out NE after each boosting round, over training rows."""
     run = ModelRun(spark, data_dir, settings)
-    rows = by_key(sampling.kfold_assign(run.frame.where(F.col("training_label") == 1),
-                                            k=5, seed=run.seed), list(KEY)).cache()
-    curve, _ = gbdt.cv_curve(rows, run.settings)
+    with held(run.folded(run.frame.where(F.col("training_label") == 1), "curve_rows")) as rows:
+        curve, _ = gbdt.cv_curve(rows, run.settings)
     return spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(curve)], "round int, mean_ne double")
 
 
 def gbdt_tune_job(spark: SparkSession, data_dir: str, n_random: int = 15, n_guided: int = 25,
-                  seed: int = 0, log_dir: str | None = None) -> DataFrame:
+                  seed: int = 0, root: str | None = None) -> DataFrame:
     """Settings search: random trials, then expected-improvement trials, each a
-    five-fold cross-validation; the trials table is saved and the search resumes
-    from completed trials under ``log_dir``."""
-    run = ModelRun(spark, data_dir, seed=seed)
-    rows = by_key(sampling.kfold_assign(run.frame.where(F.col("training_label") == 1),
-                                            k=5, seed=seed), list(KEY)).cache()
-    log = tuning.TrialLog(spark, log_dir or f"{run.root}/gbdt_trials-{seed}")
-    trials = tuning.tune(rows, log, n_random=n_random, n_guided=n_guided, seed=seed)
+    five-fold cross-validation that stops early when it can't win.  The trials
+    table is saved, and a search with the same ``root`` resumes from finished runs."""
+    run = ModelRun(spark, data_dir, seed=seed, root=root)
+    with held(run.folded(run.frame.where(F.col("training_label") == 1), "curve_rows")) as rows:
+        trials = tuning.tune(rows, f"{run.root}/gbdt_trials-{seed}", n_random=n_random, n_guided=n_guided, seed=seed)
     return run.store.save(trials, "gbdt_trials")
 
 

@@ -98,13 +98,12 @@ def test_lr_matches_a_direct_fit(spark):
 
 
 def test_tuner_runs_and_resumes(spark, planted, scratch):
-    log = tuning.TrialLog(spark, f"{scratch}/trials")
     small = tuning.RANGES.copy()
     tuning.RANGES.update({"rounds": (3, 5, True), "depth": (2, 3, True)})
     try:
-        first = tuning.tune(planted, log, n_random=2, n_guided=1, seed=1)
+        first = tuning.tune(planted, f"{scratch}/trials", n_random=2, n_guided=1, seed=1)
         assert first.count() == 3 and first.where("best").count() == 1
-        again = tuning.tune(planted, log, n_random=2, n_guided=2, seed=1)
+        again = tuning.tune(planted, f"{scratch}/trials", n_random=2, n_guided=2, seed=1)
         assert again.count() == 4
         rows = {r.trial: r for r in again.collect()}
         assert all(not math.isnan(r.cv_ne) for r in rows.values())
@@ -127,7 +126,7 @@ def test_tune_job_saves_trials_table(spark, sf0001, scratch):
     tuning.RANGES.update({"rounds": (2, 3, True), "depth": (2, 3, True)})
     try:
         trials = modeling.gbdt_tune_job(spark, sf0001, n_random=2, n_guided=1,
-                                        log_dir=f"{scratch}/trials")
+                                        root=scratch)
         rows = trials.collect()
         assert [r.trial for r in sorted(rows, key=lambda r: r.trial)] == [1, 2, 3]
         assert sum(r.best for r in rows) == 1
