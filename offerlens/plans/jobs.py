@@ -377,9 +377,14 @@ GROUP BY o.offer_type
 """
 
 
-def sql_over_tables_job(spark: SparkSession, data_dir: str, query: str = DEFAULT_TABLE_SQL) -> DataFrame:
-    """Save the clean and labeled tables, then run caller-written SQL over them."""
-    build = _build(spark, data_dir, save_clean=True)
+def sql_over_tables_job(spark: SparkSession, data_dir: str, query: str = DEFAULT_TABLE_SQL,
+                        root: str | None = None) -> DataFrame:
+    """Save the clean and labeled tables, then run caller-written SQL over them.
+
+    With a ``root`` they stay there, and any later session can query them through
+    ``TableStore(spark, root).sql``.
+    """
+    build = FeatureBuild(spark, data_dir, TableStore(spark, root) if root else session_store(spark), save_clean=True)
     _ = (build.clean_offers, build.clean_customers, build.clean_events, build.examples)
     build.save_split_tables()
     names = ["clean_offers", "clean_customers", "clean_events", "examples", "examples_split",

@@ -387,7 +387,12 @@ def offer_view_run(spark: SparkSession, data_dir: str, root: str, strict: bool =
     data-quality report, the offer, customer, combined and feature tables,
     the three models and their test predictions; returns the comparison.
     Finished stages are found by their saved tables and models and not redone.
+    A ``root`` that was made of other source files is an error.
     """
+    files, now = _Files(spark), file_state(spark, data_dir)
+    if (files.read_text(f"{root}/source_files") or now) != now:
+        raise ValueError(f"{root} was made of other source files; choose a new folder")
+    files.write_text(f"{root}/source_files", now)
     run = ModelRun(spark, data_dir, settings=settings, root=root, resume=True)
     build = run.build
     build.strict = strict
@@ -410,6 +415,9 @@ def offer_view_run(spark: SparkSession, data_dir: str, root: str, strict: bool =
 
 
 def offer_view_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole pipeline from raw tables to the model comparison."""
-    return offer_view_run(spark, data_dir, S.new_work_dir(spark, "offer_view_run"))
+    """The whole pipeline from raw tables to the model comparison.
+
+    A later call, also in another session, resumes for as long as the source files stay the same.
+    """
+    return offer_view_run(spark, data_dir, f"{S.shared_dir(spark)}/offerlens/offer_view_run-{file_state(spark, data_dir)}")
 

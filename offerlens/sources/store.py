@@ -4,16 +4,20 @@ A named table is a Parquet folder under a root in the shared file system.
 Each save writes a new version folder and then moves a small pointer file to
 it, so a save that stops half-way leaves the previous version readable and a
 save can read the table it replaces.  Readers always see one complete
-version.
+version.  Old versions go once enough newer ones exist and nobody holds them.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 POINTER = "_current"
+#: Versions that this process wrote, by table folder, oldest first.  Only these are ever removed.
+_WRITTEN: dict[str, list[str]] = {}
 
 
 class _Files:
@@ -64,6 +68,10 @@ class _Files:
             return []
         return [st.getPath().getName() for st in fs.listStatus(jpath)]
 
+    def remove(self, path: str) -> None:
+        jpath, fs = self._fs(path)
+        fs.delete(jpath, True)
+
     def stamps(self, path: str) -> list[tuple[str, int, int]]:
         """Name, length and time of change of the file, or of each file directly in the folder."""
         jpath, fs = self._fs(path)
@@ -71,11 +79,16 @@ class _Files:
 
 
 class TableStore:
-    """Saved tables addressed by name under ``root``."""
+    """Saved tables addressed by name under ``root``.
+
+    A table that was loaded stays readable for the next ``keep`` saves of its
+    name, and for as long as a ``reading`` block holds it.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, keep: int = 3):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.keep = keep
         self._files = _Files(spark)
 
     def _pointer(self, name: str) -> str:
@@ -100,8 +113,40 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.root}/{name}/{version}")
         self._files.write_text(self._pointer(name), version)
+        _WRITTEN.setdefault(f"{self.root}/{name}", []).append(version)
+        self._remove_old(name)
         return self.load(name)
 
+    def _remove_old(self, name: str) -> None:
+        """Removes what this process wrote before its last ``keep`` versions and the current one, unless it is held."""
+        table = f"{self.root}/{name}"
+        written, current = _WRITTEN[table], self._files.read_text(self._pointer(name))
+        for version in written[:-self.keep - 1]:
+            if version != current and not self._files.list_names(f"{table}/_held/{version}"):
+                self._files.remove(f"{table}/{version}")
+                written.remove(version)
+
+    @contextmanager
+    def reading(self, name: str) -> Iterator[DataFrame]:
+        """The table as it is now, held for as long as the block runs, also against saves by other processes."""
+        while True:
+            path = self.current_path(name)
+            if path is None:
+                raise KeyError(f"no saved table named {name!r} under {self.root}")
+            hold = f"{self.root}/{name}/_held/{path.rsplit('/', 1)[1]}/{uuid.uuid4().hex}"
+            self._files.write_text(hold, "held")
+            if self._files.exists(path):
+                break
+            self._files.remove(hold)  # removed before the hold was seen: take the version after it
+        try:
+            yield self.spark.read.parquet(path)
+        finally:
+            self._files.remove(hold)
+
+    def names(self) -> list[str]:
+        """All saved tables."""
+        return [n for n in sorted(self._files.list_names(self.root)) if self._files.exists(self._pointer(n))]
+
     def load(self, name: str) -> DataFrame:
         path = self.current_path(name)
         if path is None:
@@ -110,13 +155,13 @@ class TableStore:
         df.createOrReplaceTempView(name)
         return df
 
-    def register(self, names: list[str]) -> None:
-        """Make saved tables visible to ``spark.sql`` under their names."""
-        for name in names:
+    def register(self, names: list[str] | None = None) -> None:
+        """Make saved tables (all by default) visible to ``spark.sql`` under their names."""
+        for name in self.names() if names is None else names:
             self.load(name)
 
-    def sql(self, query: str, names: list[str]) -> DataFrame:
-        """Run caller-written SQL over the saved tables ``names``."""
+    def sql(self, query: str, names: list[str] | None = None) -> DataFrame:
+        """Run caller-written SQL over the saved tables ``names``, or over all, whichever session saved them."""
         self.register(names)
         return self.spark.sql(query)
 
@@ -135,7 +180,7 @@ def write_headed_csv(df: DataFrame, folder: str) -> None:
 
 
 def read_headed_csv(spark: SparkSession, folder: str, schema, drop_blank_header: bool = True) -> DataFrame:
-    """Read headed CSV against ``schema``; empty fields read as null.
+    """Read headed CSV against ``schema``; empty fields read as null, quoted empty ones as empty text.
 
     With ``drop_blank_header`` the files are expected to start with an unnamed
     row-number column (as a pandas index is written) which is left out.
@@ -146,5 +191,6 @@ def read_headed_csv(spark: SparkSession, folder: str, schema, drop_blank_header:
         fields = [T.StructField("_index", T.StringType())] + fields
     df = (spark.read.option("header", True).option("enforceSchema", True)
           .option("multiLine", True).option("escape", '"')  # a quoted field may hold line breaks and quotes
+          .option("nullValue", "\x01").option("emptyValue", "")  # else both would read as null
           .option("dateFormat", "yyyy-MM-dd").schema(T.StructType(fields)).csv(folder))
     return df.drop("_index") if drop_blank_header else df

@@ -53,10 +53,12 @@ class ChangelogTable:
     def changes(self, after: int | None = None) -> DataFrame:
         """Batch rows (with ``batch``), only those after batch ``after`` when given.
 
-        Only a table without such batches is empty; a failed read is an error.
+        A batch that a stop left half written is no part of the table until it is
+        replayed.  Only a table without batches is empty; a failed read is an error.
         """
         folders = [f"{self.root}/{name}" for name in sorted(self._files.list_names(self.root))
-                   if name.startswith(BATCH_PREFIX) and (after is None or int(name[len(BATCH_PREFIX):]) > after)]
+                   if name.startswith(BATCH_PREFIX) and (after is None or int(name[len(BATCH_PREFIX):]) > after)
+                   and self._files.exists(f"{self.root}/{name}/_SUCCESS")]
         if not folders:
             return self._empty()
         return self.spark.read.option("basePath", self.root).parquet(*folders)

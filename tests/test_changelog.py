@@ -22,6 +22,16 @@ def test_latest_row_wins_with_and_without_snapshots(spark, scratch):
     assert {r.k: r.v for r in snap.collect()} == got
 
 
+def test_half_written_batches_are_left_out(spark, scratch):
+    table = ChangelogTable(spark, f"{scratch}/t", ["k"], SCHEMA)
+    table.write_batch(spark.createDataFrame([("a", 1)], SCHEMA), 0)
+    part = spark.createDataFrame([("a", 2)], SCHEMA).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    part.parquet(f"{scratch}/t/batch=000000000001")
+    assert table.current().collect() == [("a", 1)]
+    table.write_batch(spark.createDataFrame([("a", 2), ("b", 2)], SCHEMA), 1)
+    assert sorted(table.current().collect()) == [("a", 2), ("b", 2)]
+
+
 def test_empty_table_reads_as_empty(spark, scratch):
     table = ChangelogTable(spark, f"{scratch}/none", ["k"], SCHEMA)
     assert table.current().count() == 0

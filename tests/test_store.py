@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from offerlens.plans import jobs
 from offerlens.sources import schemas, store
 
 
@@ -21,6 +22,44 @@ def test_save_can_replace_the_table_it_reads(spark, scratch):
     assert [r.x for r in s.load("t").collect()] == [2]
 
 
+def test_old_versions_go_but_held_ones_stay(spark, scratch):
+    s = store.TableStore(spark, scratch, keep=2)
+    s.save(spark.range(3), "t")
+    with s.reading("t") as first:
+        for i in range(10):
+            s.save(spark.range(i), "t")
+        assert first.count() == 3
+    last = s.load("t")
+    s.save(spark.range(4), "t")
+    assert last.count() == 9 and s.load("t").count() == 4
+    assert len([n for n in s._files.list_names(f"{scratch}/t") if n.startswith("v-")]) == 3
+
+
+def test_versions_of_others_are_never_removed(spark, scratch, monkeypatch):
+    store.TableStore(spark, scratch).save(spark.range(3), "t")
+    old = store.TableStore(spark, scratch).current_path("t")
+    monkeypatch.setattr(store, "_WRITTEN", {})  # as in another process
+    for i in range(5):
+        store.TableStore(spark, scratch, keep=1).save(spark.range(i), "t")
+    assert spark.read.parquet(old).count() == 3
+
+
+def test_a_later_session_queries_saved_tables(spark, sf0001, scratch):
+    first = jobs.sql_over_tables_job(spark, sf0001, root=scratch).collect()
+    assert {r.offer_type for r in first} == {"bogo", "discount", "informational"}
+    later = spark.newSession()
+    saved = store.TableStore(later, scratch)
+    assert {"clean_offers", "clean_events", "examples_split", "cutoffs"} <= set(saved.names())
+    assert sorted(saved.sql(jobs.DEFAULT_TABLE_SQL).collect()) == sorted(first)
+
+
+def test_csv_keeps_empty_text_and_null_apart(spark, scratch):
+    rows = spark.createDataFrame([("", 1), (None, 2), ("x", None)], "text string, n int")
+    store.write_headed_csv(rows, f"{scratch}/csv")
+    back = store.read_headed_csv(spark, f"{scratch}/csv", rows.schema, drop_blank_header=False)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, rows.collect()), key=str)
+
+
 def test_csv_round_trip_with_nulls_and_dates(spark, scratch):
     import datetime as dt
     rows = [("a", None, 40.0, None, dt.date(2017, 2, 12)), ("b", "F", None, 1000.0, None)]

@@ -1,6 +1,7 @@
 """Inputs that look valid at first sight; all rows are made up for the tests."""
 
 import datetime
+import json
 
 import pytest
 
@@ -17,6 +18,8 @@ GOOD = '{"person": "p1", "event": "offer viewed", "time": 5, "value": {"offer id
     (GOOD + " trailing", feed.MALFORMED),
     (GOOD + GOOD, feed.MALFORMED),
     (GOOD + ", " + GOOD, feed.MALFORMED),
+    (GOOD.replace('"', "'"), feed.MALFORMED),
+    (GOOD.replace('"o1"', "NaN"), feed.MALFORMED),
     (GOOD.replace('"p1"', "17"), feed.NO_PERSON),
     (GOOD.replace('"p1"', '""'), feed.NO_PERSON),
     (GOOD.replace('"offer viewed"', '{"name": "x"}'), feed.NO_EVENT),
@@ -27,6 +30,17 @@ def test_feed_takes_one_complete_object(spark, line, reason):
     assert feed.parsed_lines(rows).first()["reason"] == reason
 
 
+def test_feed_numbers_keep_their_text(spark):
+    log = json.dumps('a "b" \\ 12.50, {"x": 1.0}\n' * 30000)
+    value = ('{"a": 12.50, "b": 1e1, "c": -0.10, "d": 123456789012345678901, "e": "7.10", "f": "x \\" 1.0", "g\\\\": 2.0, '
+             '"h": {"i": 3.5}, "j": null, "k": true, "log": ' + log + "}")
+    rows = spark.createDataFrame([(1, datetime.datetime(2026, 3, 2), GOOD.replace('{"offer id": "o1"}', value))],
+                                 "feed_id long, received_at timestamp_ntz, line string")
+    [event] = feed.load_event_feed(rows)[0].collect()
+    assert event.value == {"a": "12.50", "b": "1e1", "c": "-0.10", "d": "123456789012345678901", "e": "7.10",
+                           "f": 'x " 1.0', "g\\": "2.0", "h": '{"i":3.5}', "j": None, "k": "true", "log": json.loads(log)}
+
+
 def test_null_member_of_a_list_is_no_answer_for_the_list(spark):
     rows = spark.createDataFrame([(["web", None],), ([None],), (None,)], "channels array<string>")
     got = rows.select(member_flag("channels", "web"), member_flag("channels", "email")).collect()
