@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from offerlens import session as S
 from offerlens.ml import evaluation
-from offerlens.operators import (checks, cleaning, encoding, features, history, labeling, merging,
-                                 profiling, reporting, responses, sampling, splitting)
+from offerlens.operators import (attribution, checks, cleaning, drift, encoding, features, history, labeling,
+                                 merging, profiling, reporting, responses, sampling, splitting)
 from offerlens.plans.feature_build import FeatureBuild
 from offerlens.sources import feed, schemas, tables
 from offerlens.sources import store as store_mod
@@ -255,6 +255,30 @@ def offer_return_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.offer_return_report(build.examples, build.transcript, build.clean_events, build.portfolio)
 
 
+def view_delay_survival_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per offer and day after receipt: the share not viewed by then, fair to receipts the log cuts short."""
+    build = _build(spark, data_dir, save=False)
+    return attribution.view_delay_survival(build.examples, build.transcript.agg(F.max("time")).first()[0])
+
+
+def purchase_attribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every purchase with the open offer its customer viewed last, saved as ``credited_purchases``."""
+    build = _build(spark, data_dir)
+    credited = attribution.purchase_attribution(build.transcript, build.examples, build.portfolio)
+    return build.store.save(credited, "credited_purchases")
+
+
+def view_spend_effect_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per offer: what viewers spent beyond similar customers who didn't view it."""
+    build = _build(spark, data_dir)
+    return attribution.view_spend_effect(build.examples, build.clean_events, build.portfolio, build.clean_customers)
+
+
+def feature_drift_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model feature: how far later receipts have moved from training receipts."""
+    return drift.feature_drift(receipt_time_features_job(spark, data_dir))
+
+
 # profiles -----------------------------------------------------------------
 
 def _sources(spark: SparkSession, data_dir: str, names) -> dict[str, DataFrame]:
