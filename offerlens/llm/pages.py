@@ -33,9 +33,10 @@ cookie cookies disqus footer menu modal nav navbar navigation newsletter notice
 related replies reply respond share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
 #: Those of them that stand for a text of its own, however long it is beside the article.
 APART = frozenset("comment comments consent cookie cookies disqus related replies reply respond".split())
-#: First and last parts of names that tell an element's topic, state or layout and not what it is.
-TOPICS = frozenset("category format has layout no status tag topic type with without".split())
-STATES = frozenset("closed disabled enabled open".split())
+#: Words that may stand beside them in such a name; with any other word it names a topic, as in share-price.
+BESIDE = frozenset("""area bar block bottom box button buttons container content desktop form group header inline inner item
+items left links list mobile panel right section signup site slot text top unit wrap wrapper""".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ROLES = frozenset("alert banner complementary contentinfo dialog menu menubar navigation search".split())
 ROWS = frozenset("tbody tfoot thead tr".split())
 CELLS = frozenset("caption td th".split())
@@ -64,9 +65,9 @@ def around(attributes: list[tuple[str, str | None]]) -> set[str]:
     for key, value in attributes:
         if key in ("class", "id") and value:
             for name in value.lower().split():
-                parts = re.split(r"[-_]+", name)
-                if parts[0] not in TOPICS and parts[-1] not in STATES:
-                    found |= AROUND.intersection((parts[0], parts[-1]))
+                parts = {x for x in re.split(r"[-_]+", name) if x and not x.isdigit()}
+                if parts <= AROUND | BESIDE:
+                    found |= AROUND & parts
     return found
 
 
@@ -148,7 +149,7 @@ class Lines(HTMLParser):
         if not hidden:
             if tag in ASIDE or attrs and tag not in WHOLE and is_hidden(attrs):
                 hidden = skipped = True
-            elif attrs and tag not in WHOLE and (words := around(attrs)):
+            elif attrs and tag not in WHOLE and tag not in HEADINGS and (words := around(attrs)):
                 self.names.append((named, not APART.isdisjoint(words)))
                 self.sizes.append([0, 0])
                 named = len(self.names) - 1
@@ -238,28 +239,30 @@ def page_lines(html: str, spared: frozenset[int] = frozenset()) -> Lines:
 def main_text(html: str, sigma: float = 1.0) -> str:
     """The article of a page, its lines joined by single spaces.
 
-    Lines in an ``article`` or ``main`` element are sought first, else all.
-    Those whose smoothed ratio of characters to tags is above its standard
+    Lines whose smoothed ratio of characters to tags is above its standard
     deviation form clusters, and each region that holds one is content, with
-    its short lines too.  All that stands inside a region with a tenth or more
-    of the clusters' text belongs to it, such as tables and closing sections.
+    its short lines too.  Where ``article`` or ``main`` elements are among these
+    regions, the others only surround them.  All that stands inside a region
+    with a tenth or more of the clusters' text belongs to it, such as tables and
+    closing sections.
     """
     parser = page_lines(html)
     if spared := parser.holding_most():
         parser = page_lines(html, spared)
-    lines = [x for x in parser.lines if x[3]] or parser.lines
-    if len({x[2] for x in lines}) > 1:
-        ratio = smoothed(np.array([len(text) / max(1, tags) for text, tags, *_ in lines]), sigma)
-        content: Counter[int] = Counter()
-        for (text, _, region, _), high in zip(lines, ratio >= min(ratio.std(), ratio.max()), strict=True):
-            if high:
-                content[region] += len(text)
-        whole = {r for r, size in content.items() if 10 * size >= content.total()}
-        for region, (_, outer) in enumerate(parser.regions):
-            if region and outer in whole:
-                whole.add(region)
-        lines = [x for x in lines if x[2] in content or x[2] in whole]
-    return " ".join(x[0] for x in lines)
+    if not parser.lines:
+        return ""
+    ratio = smoothed(np.array([len(text) / max(1, tags) for text, tags, *_ in parser.lines]), sigma)
+    content: Counter[int] = Counter()
+    for (text, _, region, _), high in zip(parser.lines, ratio >= min(ratio.std(), ratio.max()), strict=True):
+        if high:
+            content[region] += len(text)
+    articles = Counter({r: size for r, size in content.items() if parser.regions[r][0] == "article"})
+    content = articles or content
+    whole = {r for r, size in content.items() if 10 * size >= content.total()}
+    for region, (_, outer) in enumerate(parser.regions):
+        if region and outer in whole:
+            whole.add(region)
+    return " ".join(x[0] for x in parser.lines if x[2] in content or x[2] in whole)
 
 
 def extract(pages: DataFrame, html_col: str = "html", keys: tuple[str, ...] = ("page_id", "url")) -> DataFrame:

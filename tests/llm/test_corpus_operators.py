@@ -5,7 +5,7 @@ import os
 import random
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from html import escape
 
 import numpy as np
@@ -259,7 +259,7 @@ def test_main_text():
     plain = "<body><div>" + "<p>long enough to be the text of this page, surely</p>" * 4 + "<p>Ti.</p></div>" + \
         "<div>" + "<a>x</a> " * 30 + "</div>"
     assert pages.main_text(plain).endswith("surely Ti.")
-    assert [pages.main_text(x) for x in ("", "<p", "<nav>only</nav>")] == ["", "", ""] or pages.main_text("") == ""
+    assert [pages.main_text(x) for x in ("", "<nav>only</nav>")] == ["", ""]
 
 
 def test_main_text_keeps_all_inside_the_content_region():
@@ -292,6 +292,27 @@ def test_names_never_drop_the_article(page):
     assert pages.main_text(f"<body>{page}") == "The text."
 
 
+@pytest.mark.parametrize("part", [
+    '<section id="navigation-at-sea"><p>By the stars.</p></section>', '<h2 id="social-structure">By the stars.</h2>',
+    '<p class="share-price">By the stars.</p>', '<div class="ad-hoc">By the stars.</div>', '<h2 id="comments">By the stars.</h2>'])
+def test_names_of_topics_stay(part):
+    page = f'<article><p>{"The text. " * 9}</p>{part}<div class="ad-box-2">buy</div></article>'
+    assert pages.main_text(page) == "The text. " * 9 + "By the stars."
+
+
+def test_the_ratio_finds_articles_without_names(data_root, spark):
+    """Pages keep their text when nothing but the ratio tells the article from what surrounds it."""
+    rows = spark.read.parquet(f"{data_root}/sf0.01/pages.parquet").select("html").limit(60).collect()
+    same = total = 0
+    for page in filter(None, (r.html for r in rows)):
+        plain = re.sub(r"<(/?)(?:article|main)\b", r"<\1div", re.sub(r"(?:class|id|role)=(?:\"[^\"]*\"|'[^']*'|[^\s>]+)", "", page))
+        with_names, without = (Counter(pages.main_text(x).split()) for x in (page, plain))
+        assert not with_names - without
+        same += (with_names & without).total()
+        total += without.total()
+    assert total - same <= 0.01 * total
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     vectors = spark.createDataFrame([], "vec_id long, vector array<bigint>")
