@@ -2,8 +2,8 @@
 
 Each micro-batch writes its new and changed rows to ``root/batch=<id>``,
 replacing that folder, so a batch that is replayed after a restart writes
-the same rows again instead of adding copies.  The current table is the row
-of the latest batch for each key.
+the same rows again instead of adding copies.  The current table has one row
+for each key: that of the latest batch, or the one that is lowest in a column.
 
 Every ``snapshot_every`` batches the current table is also written as a
 snapshot (``root/_snapshot_<id>``, marked complete by a ``_DONE`` file).
@@ -26,12 +26,13 @@ BATCH_PREFIX = "batch="
 
 class ChangelogTable:
     def __init__(self, spark: SparkSession, root: str, keys: list[str], schema: str,
-                 snapshot_every: int = 50):
+                 snapshot_every: int = 50, lowest: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
         self.snapshot_every = snapshot_every
+        self.lowest = lowest
         self._files = _Files(spark)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
@@ -64,7 +65,7 @@ class ChangelogTable:
         return self.spark.read.option("basePath", self.root).parquet(*folders)
 
     def current(self) -> DataFrame:
-        """The latest row per key."""
+        """The row that stands for each key."""
         return self._merge(self._latest_snapshot())
 
     def snapshot(self, batch_id: int) -> None:
@@ -76,7 +77,7 @@ class ChangelogTable:
         self._files.write_text(f"{folder}/_DONE", "done")
 
     def _merge(self, base: int | None, upto: int | None = None) -> DataFrame:
-        """Latest row per key from snapshot ``base`` and the batches after it
+        """The row that stands for each key, from snapshot ``base`` and the batches after it
         (up to ``upto`` when given)."""
         changes = self.changes(base)
         if upto is not None:
@@ -86,6 +87,6 @@ class ChangelogTable:
             batch_type = changes.schema["batch"].dataType
             changes = snap.withColumn("batch", F.lit(base).cast(batch_type)).unionByName(changes)
         values = [c for c in changes.columns if c not in self.keys and c != "batch"]
-        latest = (changes.groupBy(*self.keys)
-                  .agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v")))
-        return latest.select(*self.keys, "_v.*")
+        row = F.struct(*values)
+        standing = F.min_by(row, F.col(self.lowest)) if self.lowest else F.max_by(row, F.col("batch"))
+        return changes.groupBy(*self.keys).agg(standing.alias("_v")).select(*self.keys, "_v.*")

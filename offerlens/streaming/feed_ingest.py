@@ -2,10 +2,9 @@
 
 Two streaming queries read the same feed source:
 
-* valid lines are deduplicated by their exact text: a streaming aggregation
-  keeps, per digest of the line, the copy with the lowest ``feed_id`` in
-  Spark's state store and emits a line again only when a lower copy arrives;
-  the emitted rows are upserted into the clean event table;
+* valid lines are appended batch by batch under a digest of their exact text,
+  and of each line the copy with the lowest ``feed_id`` stands when the table is
+  read or its snapshot is taken, so the stream itself keeps no state;
 * invalid lines go to the quarantine with their reason.
 
 Both write through idempotent per-batch folders and keep their progress in a
@@ -40,21 +39,19 @@ def clean_feed_events(parsed: DataFrame) -> DataFrame:
                      cleaning.MAX_AMOUNT).alias("amount"))
 
 
+def _events(spark: SparkSession, out_dir: str) -> ChangelogTable:
+    return ChangelogTable(spark, f"{out_dir}/events", ["line_key"], EVENT_SCHEMA, lowest="feed_id")
+
+
 def start(source: DataFrame, out_dir: str, available_now: bool = True):
     """Start both queries on the streaming feed ``source``; returns them."""
     spark = source.sparkSession
     parsed = feed.parsed_lines(source)
-    events = ChangelogTable(spark, f"{out_dir}/events", ["line_key"], EVENT_SCHEMA)
+    events = _events(spark, out_dir)
     bad = ChangelogTable(spark, f"{out_dir}/quarantine", ["feed_id"], QUARANTINE_SCHEMA)
 
-    events_df = clean_feed_events(parsed)
-    values = [c for c in events_df.columns if c != "line_key"]
-    deduped = (events_df.groupBy("line_key")
-               .agg(F.min_by(F.struct(*values), F.col("feed_id")).alias("first"))
-               .select("line_key", "first.*"))
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
-    q_events = (deduped.writeStream.outputMode("update")
-                .foreachBatch(lambda df, i: events.write_batch(df, i))
+    q_events = (clean_feed_events(parsed).writeStream.foreachBatch(lambda df, i: events.write_batch(df, i))
                 .option("checkpointLocation", f"{out_dir}/_checkpoints/events")
                 .trigger(**trigger).start())
     q_bad = (feed.quarantine(parsed).writeStream.foreachBatch(lambda df, i: bad.write_batch(df, i))
@@ -77,8 +74,7 @@ def run(spark: SparkSession, landing_dir: str, out_dir: str) -> None:
 
 def events_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """Ingested events, one per distinct valid line."""
-    table = ChangelogTable(spark, f"{out_dir}/events", ["line_key"], EVENT_SCHEMA).current()
-    return table.select("feed_id", "received_at", "person", "event", "time", "offer_id", "amount")
+    return _events(spark, out_dir).current().select("feed_id", "received_at", "person", "event", "time", "offer_id", "amount")
 
 
 def quarantine_table(spark: SparkSession, out_dir: str) -> DataFrame:

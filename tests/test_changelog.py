@@ -22,6 +22,13 @@ def test_latest_row_wins_with_and_without_snapshots(spark, scratch):
     assert {r.k: r.v for r in snap.collect()} == got
 
 
+def test_the_lowest_row_stands_whatever_its_batch(spark, scratch):
+    table = ChangelogTable(spark, f"{scratch}/t", ["k"], SCHEMA, snapshot_every=2, lowest="v")
+    for i, rows in enumerate([[("a", 3), ("a", 2)], [("b", 1)], [("a", 5)], [("a", 1), ("b", 4)]]):
+        table.write_batch(spark.createDataFrame(rows, SCHEMA), i)
+    assert sorted(table.current().collect()) == [("a", 1), ("b", 1)]
+
+
 def test_half_written_batches_are_left_out(spark, scratch):
     table = ChangelogTable(spark, f"{scratch}/t", ["k"], SCHEMA)
     table.write_batch(spark.createDataFrame([("a", 1)], SCHEMA), 0)

@@ -1,6 +1,7 @@
 """Model behaviour on planted data: signal is found, leaves are one-hot, CV is sane."""
 
 import math
+from functools import partial
 
 import numpy as np
 import pytest
@@ -8,8 +9,10 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from offerlens.functions import partitioning
 from offerlens.ml import evaluation, gbdt, logistic, tuning
 from offerlens.operators import sampling
+from offerlens.plans import modeling
 
 
 @pytest.fixture(scope="module")
@@ -121,7 +124,6 @@ def test_expected_improvement_prefers_unexplored_low_region():
 
 
 def test_tune_job_saves_trials_table(spark, sf0001, scratch):
-    from offerlens.plans import modeling
     small = tuning.RANGES.copy()
     tuning.RANGES.update({"rounds": (2, 3, True), "depth": (2, 3, True)})
     try:
@@ -135,3 +137,25 @@ def test_tune_job_saves_trials_table(spark, sf0001, scratch):
     finally:
         tuning.RANGES.clear()
         tuning.RANGES.update(small)
+
+
+def test_models_depend_on_rows_and_not_on_their_layout(planted):
+    settings = gbdt.GBTSettings(rounds=3, depth=3)
+    scores = []
+    for laid_out in (planted.repartition(7), planted.orderBy("x1").coalesce(1)):
+        model = gbdt.train(partitioning.by_key(laid_out, ["received_time"], 2), settings)
+        scores.append([r.p1 for r in gbdt.score(model, planted).orderBy("received_time").select("p1").collect()])
+    assert scores[0] == scores[1]
+    assert [partitioning.parts_for(n) for n in (0, 1, 50_000, 50_001, 10 ** 9)] == [1, 1, 1, 2, 20_000]
+
+
+def test_lr_report_scores_each_held_out_fold(spark, sf0001, scratch, monkeypatch):
+    monkeypatch.setattr(modeling, "data_root", lambda *_: scratch)
+    monkeypatch.setattr(logistic, "fold_scores", partial(logistic.fold_scores, candidates=(0.01, 1.0)))
+    got = {(r.fold, r.c): r.ne for r in modeling.lr_cv_report_job(spark, sf0001).collect()}
+    assert set(got) == {(f, c) for f in range(5) for c in (0.01, 1.0)}
+    rows = modeling.ModelRun(spark, sf0001).train_rows.cache()
+    scored = logistic.score(logistic.refit(rows.where("fold != 2"), 1.0), rows.where("fold = 2")).select("label", "p1").collect()
+    loss = -sum(math.log(r.p1 if r.label else 1 - r.p1) for r in scored) / len(scored)
+    p = rows.agg(F.avg("label")).first()[0]
+    assert got[2, 1.0] == pytest.approx(loss / -(p * math.log(p) + (1 - p) * math.log(1 - p)), rel=1e-4)
