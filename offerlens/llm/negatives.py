@@ -11,21 +11,17 @@ best positives come first, and then the negatives their windows can take.
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlens.llm.search import matrix, partial_scores
-from offerlens.session import new_work_dir
+from offerlens.llm.scores import matrix, met, partial_scores
 
-SCORED = "anchor_id bigint, vec_id bigint, score bigint"
 MINED = "anchor_id bigint, positive_id bigint, rank int, negative_id bigint, positive_score bigint, negative_score bigint"
-#: Anchors and rows whose scores a task holds at once.
-SIDE = 1024
 
 
 def usable(rows: DataFrame, scale: int = 256) -> DataFrame:
@@ -42,55 +38,6 @@ def usable(rows: DataFrame, scale: int = 256) -> DataFrame:
         .groupBy("vec_id").agg(F.min("row").alias("row")).select("vec_id", "row.*")
 
 
-def firsts(anchor: np.ndarray, score: np.ndarray, vec_id: np.ndarray, k: int) -> np.ndarray:
-    """Places of each anchor's ``k`` highest scores, ties to the smaller id."""
-    order = np.lexsort((vec_id, -score, anchor))
-    anchor = anchor[order]
-    return order[np.arange(len(order)) - np.searchsorted(anchor, anchor) < k]
-
-
-def met(rows: DataFrame, anchors: DataFrame, chosen: Callable[..., Iterator[np.ndarray]], k: int, group: int) -> DataFrame:
-    """Scored pairs that ``chosen`` picks, at most ``k`` for each anchor, pick and task.
-
-    ``chosen`` gets a group of anchors, a block of rows, their scores and which
-    pairs have one label, and yields masks.  Each group of anchors is
-    broadcast for one reading of the rows, whose pairs are saved.
-    """
-    spark = rows.sparkSession
-    groups = math.ceil(anchors.count() / group)
-    folder = new_work_dir(spark, "scored-pairs")
-    for part in range(groups):
-        asked = anchors.where(F.pmod(F.xxhash64("vec_id"), F.lit(groups)) == part).toArrow()
-        known = spark.sparkContext.broadcast(asked)
-
-        def score(batches: Iterator[pa.RecordBatch], known=known) -> Iterator[pa.RecordBatch]:
-            best: dict[tuple[int, int], tuple[np.ndarray, ...]] = {}
-            for batch in batches:
-                for at in range(0, len(batch), SIDE):
-                    block = pa.Table.from_batches([batch.slice(at, SIDE)])
-                    ids, labels, vectors = block["vec_id"].to_numpy(), block["label"].to_numpy(), matrix(block["vector"])
-                    for start in range(0, len(known.value), SIDE):
-                        some = known.value.slice(start, SIDE)
-                        own = some["vec_id"].to_numpy()
-                        scores = partial_scores(matrix(some["vector"]), vectors, 1)[0]
-                        same = some["label"].to_numpy()[:, None] == labels
-                        for pick, mask in enumerate(chosen(some, scores, same & (own[:, None] != ids), ~same)):
-                            a, b = np.nonzero(mask)
-                            found = own[a], ids[b], scores[a, b]
-                            if (start, pick) in best:
-                                found = tuple(np.concatenate(x) for x in zip(best[start, pick], found, strict=True))
-                            kept = firsts(found[0], found[2], found[1], k)
-                            best[start, pick] = tuple(x[kept] for x in found)
-            for found in best.values():
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["anchor_id", "vec_id", "score"])
-
-        rows.mapInArrow(score, SCORED).write.parquet(f"{folder}/group={part}")
-        known.unpersist()
-    if not groups:
-        return spark.createDataFrame([], SCORED)
-    return spark.read.schema(SCORED).parquet(*[f"{folder}/group={part}" for part in range(groups)])
-
-
 def windows(sorted_pairs: Iterator[tuple], low: int, high: int, k: int) -> Iterator[tuple]:
     """Negatives for each positive, from (anchor, falling score, kind, id) rows in that order.
 
@@ -128,18 +75,29 @@ def hard_negatives(rows: DataFrame, anchors: DataFrame, positives: int = 5, nega
     if not 0 <= low <= high <= 100:
         raise ValueError("a window lies between 0 and 100 percent of the positive's score")
     order = Window.partitionBy("anchor_id").orderBy(F.col("score").desc(), "vec_id")
-    liked = met(rows, anchors, lambda some, scores, same, other: [same], positives, group) \
+
+    def scored(some: pa.Table, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """All scores, and which pairs have one label."""
+        return (partial_scores(matrix(some["vector"]), matrix(block["vector"]))[0],
+                some["label"].to_numpy()[:, None] == block["label"].to_numpy())
+
+    def alike(some: pa.Table, block: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        scores, same = scored(some, block)
+        yield same & (some["vec_id"].to_numpy()[:, None] != block["vec_id"].to_numpy()), scores
+
+    liked = met(rows, anchors, alike, positives, group).withColumnRenamed("asked_id", "anchor_id") \
         .withColumn("nth", F.row_number().over(order)).where(F.col("nth") <= positives).drop("nth")
     tops = liked.groupBy("anchor_id").agg(F.sort_array(F.collect_list("score"), asc=False).alias("tops"))
     asked = anchors.join(tops, F.col("vec_id") == F.col("anchor_id")).drop("anchor_id")
 
-    def inside(some: pa.Table, scores: np.ndarray, same: np.ndarray, other: np.ndarray) -> Iterator[np.ndarray]:
+    def inside(some: pa.Table, block: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        scores, same = scored(some, block)
         tops = some["tops"].to_pylist()
         for nth in range(positives):
             top = np.array([t[nth] if nth < len(t) else -1 for t in tops])[:, None]  # below 0 no window takes anything
-            yield other & (100 * scores <= high * top) & (100 * scores >= low * top)
+            yield ~same & (100 * scores <= high * top) & (100 * scores >= low * top), scores
 
-    near = met(rows, asked, inside, negatives, group).distinct()
+    near = met(rows, asked, inside, negatives, group).distinct().withColumnRenamed("asked_id", "anchor_id")
     keyed = liked.withColumn("kind", F.lit(0)).union(near.withColumn("kind", F.lit(1))).select(
         "anchor_id", (-F.col("score")).alias("minus"), "kind", "vec_id")
 
@@ -148,7 +106,7 @@ def hard_negatives(rows: DataFrame, anchors: DataFrame, positives: int = 5, nega
                         low, high, negatives)
         types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
         names = ["anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score"]
-        while some := [row for row, _ in zip(found, range(10000))]:
+        while some := list(islice(found, 10000)):
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some), types, strict=True)], names=names)
 
     # Rows go to their anchor's partition and are sorted there by the whole key.

@@ -37,7 +37,7 @@ class Packer:
     """
 
     tokens: int = 2048
-    segments: int = 256
+    segments: int = 2048
     loss: int = 2048
     first_id: int = 0
     made: int = 0
@@ -93,7 +93,7 @@ class Packer:
 
 
 def pack(examples: DataFrame, id_col: str = "doc_id", text_col: str = "text", prompt_col: str | None = None,
-         max_tokens: int = 2048, max_segments: int = 256, max_loss_tokens: int = 2048, end_id: int = 1,
+         max_tokens: int = 2048, max_segments: int = 2048, max_loss_tokens: int = 2048, end_id: int = 1,
          tokenizer_dir: str | None = None) -> DataFrame:
     """Pieces of examples in sequences of at most ``max_tokens`` (a power of two).
 

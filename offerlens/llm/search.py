@@ -1,108 +1,62 @@
 """Exact search for the vectors with the highest inner products, by a uniform threshold in three phases.
 
-The dimensions are dealt into lists of partial scores.  First every block of
-vectors gives the best of each list, whose whole scores set a safe cutoff for
-each query.  A vector that reaches the cutoff reaches a uniform part of it in
-some list, so only such entries are collected next, and resolved exactly.
-Queries meet vectors in blocks, and a block returns a few rows for each query.
+The dimensions are dealt into lists of partial scores.  First every task gives
+the best of each list, whose whole scores set a safe cutoff for each query.  A
+vector that reaches the cutoff reaches a uniform part of it in some list, so
+only such entries are collected next, and resolved exactly.  Queries are
+broadcast in bounded groups and vectors read where they lie; a task sends a few
+rows for each query.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from offerlens.llm.scores import matrix, met, partial_scores
 from offerlens.llm.storage import saved
 
-FOUND = "query_id bigint, vec_id bigint, score bigint"
 
-
-def matrix(column: pa.ChunkedArray) -> np.ndarray:
-    """Vectors as rows; shorter ones end in zeros."""
-    flat = column.combine_chunks()
-    flat = flat.chunk(0) if isinstance(flat, pa.ChunkedArray) else flat
-    sizes = np.asarray(flat.value_lengths(), np.int64)
-    values = flat.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-    width = int(sizes.max(initial=0))
-    out = np.zeros((len(sizes), width), np.int64)
-    out[np.arange(width) < sizes[:, None]] = values
-    return out
-
-
-def partial_scores(queries: np.ndarray, vectors: np.ndarray, lists: int) -> list[np.ndarray]:
-    """For each list of dimensions the score of every query (row) with every vector."""
-    width = min(queries.shape[1], vectors.shape[1])
-    bound = float(np.abs(queries).max(initial=0)) * float(np.abs(vectors).max(initial=0)) * max(1, width)
-    exact = np.float64 if bound < 2 ** 53 else np.int64  # doubles hold whole numbers up to there
-    q, v = queries.astype(exact), vectors.astype(exact)
-    edges = np.linspace(0, width, lists + 1).astype(int)
-    return [(q[:, a:b] @ v[:, a:b].T).astype(np.int64) for a, b in zip(edges[:-1], edges[1:], strict=True)]
-
-
-def best(rows: np.ndarray, columns: np.ndarray, scores: np.ndarray, k: int, queries: np.ndarray,
-         vectors: np.ndarray) -> pa.Table:
-    """Each query's k highest scores, ties to the smaller id."""
-    order = np.lexsort((vectors[columns], -scores, rows))
-    rows, columns, scores = rows[order], columns[order], scores[order]
-    first = np.searchsorted(rows, rows)
-    kept = np.arange(len(rows)) - first < k
-    return pa.table({"query_id": queries[rows[kept]], "vec_id": vectors[columns[kept]], "score": scores[kept]})
-
-
-def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, lists: int = 4, query_block: int = 1024,
-          vector_block: int = 2048) -> DataFrame:
+def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, lists: int = 4, group: int = 16384) -> DataFrame:
     """For each query the ``k`` vectors with the highest inner product: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both inputs hold ``vec_id`` and ``vector``, a list of whole numbers without
     nulls.  A query's own id is never among its results.  Fewer than ``k``
-    candidates give fewer rows, and none at all no row.
+    candidates give fewer rows, and none at all no row.  A broadcast holds about
+    ``group`` queries.
     """
-    n_queries, n_vectors = queries.count(), vectors.count()
-    across, down = max(1, math.ceil(n_queries / query_block)), max(1, math.ceil(n_vectors / vector_block))
-
-    def spread(df: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-        return df.withColumn(own, F.pmod(F.xxhash64(df.columns[0]), F.lit(own_blocks))).withColumn(
-            other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other_blocks - 1).cast("long"))))
-
-    right = spread(vectors.select("vec_id", "vector"), "down", down, "across", across)
+    def parts(asked: pa.Table, block: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
+        others = asked["vec_id"].to_numpy()[:, None] != block["vec_id"].to_numpy()
+        return partial_scores(matrix(asked["vector"]), matrix(block["vector"]), lists), others
 
-    def met(asked: DataFrame, compare) -> DataFrame:
-        left = spread(asked, "across", across, "down", down)
-        return left.groupBy("across", "down").cogroup(right.groupBy("across", "down")).applyInArrow(compare, FOUND)
-
-    def parts(asked: pa.Table, block: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]:
-        q, v = asked["query_id"].to_numpy(), block["vec_id"].to_numpy()
-        return q, v, partial_scores(matrix(asked["query"]), matrix(block["vector"]), lists), q[:, None] != v
-
-    def local_lists(asked: pa.Table, block: pa.Table) -> pa.Table:
-        q, v, partial, other = parts(asked, block)
-        listed = np.zeros(other.shape, bool)
+    def best_of_lists(asked: pa.Table, block: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        partial, others = parts(asked, block)
+        listed = np.zeros(others.shape, bool)
         for scores in partial:
-            top = np.argpartition(-np.where(other, scores, np.iinfo(np.int64).min + 1), min(k, len(v) - 1), axis=1)[:, :k] \
-                if len(v) else np.zeros((len(q), 0), int)
-            listed[np.arange(len(q))[:, None], top] = True
-        rows, columns = np.nonzero(listed & other)
-        return best(rows, columns, sum(partial)[rows, columns], k, q, v)
-
-    def above_cutoff(asked: pa.Table, block: pa.Table) -> pa.Table:
-        q, v, partial, other = parts(asked, block)
+            own_last = -np.where(others, scores, np.iinfo(np.int64).min + 1)
+            np.put_along_axis(listed, np.argpartition(own_last, min(k, len(block)) - 1, axis=1)[:, :k], True, axis=1)
+        yield listed & others, sum(partial)
+
+    def above_cutoff(asked: pa.Table, block: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        partial, others = parts(asked, block)
         cutoff = asked["cutoff"].to_numpy().astype(float)[:, None]  # NaN: too few to set one
         least = np.where(np.isnan(cutoff), -np.inf, cutoff)
-        rows, columns = np.nonzero(np.logical_or.reduce([p >= least / lists for p in partial]) & other)
-        scores = sum(p[rows, columns] for p in partial)
-        kept = scores >= least[rows, 0]
-        return best(rows[kept], columns[kept], scores[kept], k, q, v)
-
-    ranked = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
-    asked = queries.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"))
-    cutoffs = met(asked, local_lists).withColumn("rank", F.row_number().over(ranked)) \
-        .where(F.col("rank") == k).select("query_id", F.col("score").alias("cutoff"))
-    return met(asked.join(cutoffs, "query_id", "left"), above_cutoff).withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k) \
-        .select("query_id", "rank", "vec_id", "score")
+        scores = sum(partial)
+        yield np.logical_or.reduce([p >= least / lists for p in partial]) & others & (scores >= least), scores
+
+    def ranked(pairs: DataFrame) -> DataFrame:
+        order = Window.partitionBy("asked_id").orderBy(F.col("score").desc(), "vec_id")
+        return pairs.withColumn("rank", F.row_number().over(order))
+
+    asked, rows = queries.select("vec_id", "vector"), vectors.select("vec_id", "vector")
+    cutoffs = ranked(met(rows, asked, best_of_lists, k, group)).where(F.col("rank") == k) \
+        .select(F.col("asked_id").alias("vec_id"), F.col("score").alias("cutoff"))
+    found = ranked(met(rows, asked.join(cutoffs, "vec_id", "left"), above_cutoff, k, group)).where(F.col("rank") <= k)
+    return found.select(F.col("asked_id").alias("query_id"), "rank", "vec_id", "score")
 
 
 def whole_vectors(embeddings: DataFrame, scale: int = 256) -> DataFrame:

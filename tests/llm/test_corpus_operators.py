@@ -10,6 +10,7 @@ from html import escape
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from offerlens.llm import (license_rules, licenses, mixing, near_duplicates, packing, pages, quality, search,
                            substrings, tokens, trees)
@@ -101,6 +102,14 @@ def test_packing_is_a_round_trip(docs):
         assert sum(p.length for p in sequence) <= 256
 
 
+def test_short_texts_need_no_padding(spark):
+    rows = spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("an ox").alias("text")).coalesce(1)
+    filled = defaultdict(int)
+    for p in packing.pack(rows).collect():
+        filled[p.sequence_id] += p.length
+    assert all(n & (n - 1) == 0 for n in filled.values())
+
+
 def test_capitals_with_marks_keep_their_ids():
     from tokenizers import Tokenizer
 
@@ -194,7 +203,7 @@ def test_search_against_all_products(spark):
     rows = [(i, [float(c) / 256 for c in v]) for i, v in enumerate(vectors)]
     odd = [(900, None), (950, [float("nan")] * 9), (1000, [None] * 9), (None, [1.0] * 9), rows[7]]
     found = search.whole_vectors(spark.createDataFrame([*rows, *odd], "vec_id long, embedding array<float>"))
-    got = [tuple(r) for r in search.top_k(found, found.where("vec_id % 20 = 0"), vector_block=50, query_block=4).collect()]
+    got = [tuple(r) for r in search.top_k(found, found.where("vec_id % 20 = 0"), group=4).collect()]
     expected = []
     for i in range(0, 300, 20):
         best = sorted((-int(vectors[i] @ v), j) for j, v in enumerate(vectors) if j != i)[:5]

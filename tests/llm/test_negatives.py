@@ -32,14 +32,15 @@ def embedded(spark):
     return frame, {i: (label, [int(x * 256 // 1) for x in v]) for i, label, v, _ in rows}
 
 
-@pytest.mark.parametrize("options", [{}, {"group": 7}, {"positives": 2, "count": 3, "low": 50, "high": 90}])
-def test_negatives_equal_a_plain_search(embedded, options):
+@pytest.mark.parametrize(("every", "options"), [
+    (1, {}), (20, {"group": 7}), (20, {"positives": 2, "count": 3, "low": 50, "high": 90})])
+def test_negatives_equal_a_plain_search(embedded, every, options):
     frame, rows = embedded
     usable = negatives.usable(frame)
     assert {(r.vec_id, r.label, tuple(r.vector)) for r in usable.collect()} == {(i, n, tuple(v)) for i, (n, v) in rows.items()}
     named = {"negatives" if k == "count" else k: v for k, v in options.items()}
-    got = [tuple(r) for r in negatives.hard_negatives(usable, usable.where("vec_id % 20 = 0"), **named).collect()]
-    expected = plain(rows, [i for i in rows if i % 20 == 0], **{k: v for k, v in options.items() if k != "group"})
+    got = [tuple(r) for r in negatives.hard_negatives(usable, usable.where(f"vec_id % {every} = 0"), **named).collect()]
+    expected = plain(rows, [i for i in rows if i % every == 0], **{k: v for k, v in options.items() if k != "group"})
     assert len(got) == len(expected) > 0 and set(got) == expected
 
 
