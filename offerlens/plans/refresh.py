@@ -37,7 +37,10 @@ def changes(now: DataFrame, before: DataFrame) -> DataFrame:
 
 class SavedHistory:
     """The tables ``events``, ``examples``, ``cutoffs``, ``offer_features``, ``customer_features``,
-    ``quarantine`` and ``changes`` (of the last delivery that brought new events) under ``root``."""
+    ``quarantine`` and ``changes`` (of the last delivery that brought new events) under ``root``.
+
+    A delivery updates the people it names.  After changes to ``profiles`` itself, ``build`` again.
+    """
 
     def __init__(self, spark: SparkSession, root: str, portfolio: DataFrame, profiles: DataFrame):
         self.tables = Releases(spark, root)
