@@ -242,6 +242,44 @@ def test_repeated_passages_against_all_windows(docs):
         assert hashlib.sha256(b" ".join(split(r.text))).hexdigest() == expected[r.doc_id]
 
 
+def test_factors_run_on_in_one_earlier_document(spark):
+    prose = [f"w{i}" for i in range(400)]
+    other = [f"v{i}" for i in range(60)]
+    rows = spark.createDataFrame([(1, " ".join(prose)), (2, " ".join(other)),
+                                  (3, " ".join(["x", *prose[20:320], *other[10:50], "y"]))], "doc_id long, text string")
+    texts = rows.select("doc_id", F.col("text").cast("binary").alias("text"))
+    found = substrings.factors(texts, substrings.shared_anchors(texts, 13), 13)
+    got = sorted((r.doc_id, r.first_word, r.n_words, r.reference, r.reference_word) for r in found.collect())
+    assert got == [(3, 1, 300, 1, 20), (3, 301, 40, 2, 10)]
+
+
+def test_windows_across_factor_borders_are_checked(spark):
+    """The last document goes on after a factor in words that only another document holds with the factor's end."""
+    a, c = [f"a{i}" for i in range(20)], [f"c{i}" for i in range(5)]
+    texts = [["p", *a, "q"], ["r", *a[10:], *c, "s"], ["t", *a, *c, "u"]]
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    left = {r.doc_id: (r.text, [tuple(s) for s in r.spans]) for r in substrings.without_repeats(rows, 13).collect()}
+    assert left == {0: (" ".join(texts[0]), []), 1: (" ".join(texts[1]), []), 2: ("t u", [(1, 25)])}
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_repeats_of_few_words_against_all_windows(spark, seed):
+    """Texts of two words, with repeated ids, share windows everywhere and with many documents."""
+    rng, width = random.Random(seed), 8
+    rows = [(rng.randrange(40), " ".join(rng.choices("ab", k=rng.randrange(60)))) for _ in range(60)]
+    first, expected = {}, []
+    for doc_id, text in rows:
+        for i in range(len(text.split()) - width + 1):
+            window = tuple(text.split()[i:i + width])
+            first[window] = min(first.get(window, doc_id), doc_id)
+    for doc_id, text in rows:
+        words = text.split()
+        gone = {i + k for i in range(len(words) - width + 1) if first[tuple(words[i:i + width])] < doc_id for k in range(width)}
+        expected.append((doc_id, " ".join(w for i, w in enumerate(words) if i not in gone)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    assert sorted(tuple(r) for r in substrings.without_repeats(docs, width).select("doc_id", "text").collect()) == sorted(expected)
+
+
 def test_near_duplicates_against_all_pairs(docs):
     rows, sets = pairs(docs), {}
     for doc_id, text in rows:
