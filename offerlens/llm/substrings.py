@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 from offerlens.llm.storage import saved
 from offerlens.llm.words import covered, free_name, hashes, mixed, windows
 
-#: Words that an anchor spans.
-ANCHOR = 7
 #: Documents whose keys are compared before they are sent.
 TOGETHER = 2048
 #: Windows without an anchor of a reference that a stretch sent to it may hold in a row.
@@ -35,8 +33,11 @@ SPANS = pa.list_(pa.struct([("first_word", pa.int64()), ("last_word", pa.int64()
 
 
 def window_anchors(word_hashes: np.ndarray, width: int) -> np.ndarray:
-    """The anchor of each window of ``width`` words: the smallest hash of ``ANCHOR`` words inside it."""
-    short = min(ANCHOR, width)
+    """The anchor of each window of ``width`` words: the smallest hash of half as many words inside it.
+
+    Shorter anchors would be fewer, but unrelated documents share more of them by chance.
+    """
+    short = (width + 1) // 2
     out, reach, full = windows(word_hashes, short), 1, width - short + 1
     while reach < full:
         step = min(reach, full - reach)
