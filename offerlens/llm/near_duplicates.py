@@ -18,7 +18,7 @@ from xxhash import xxh3_64_intdigest
 
 from offerlens.llm.components import components
 from offerlens.llm.storage import saved
-from offerlens.llm.words import hashes, map_texts, mixed, windows
+from offerlens.llm.words import free_name, hashes, map_texts, mixed, windows
 
 #: Sketches in a collection, and minimum hashes in a sketch.
 SKETCHES, ROWS = 12, 3
@@ -182,11 +182,12 @@ def first_of_groups(docs: DataFrame, **options) -> DataFrame:
 
     Repeated rows leave one.  Documents without words stay, each id once.
     """
-    marked = docs.withColumn("_text_id", F.xxhash64(F.coalesce("text", F.lit(""))))
-    first = near_duplicates(marked, keep=("_text_id",), **options).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    ids = first.select(F.col("doc_id").alias("_first"), F.col("_text_id").alias("_first_text")).distinct()
-    return marked.join(ids, F.col("doc_id").eqNullSafe(F.col("_first")) & (F.col("_text_id") == F.col("_first_text")),
-                       "left_semi").dropDuplicates(["doc_id", "_text_id"]).select(docs.columns)
+    text_id, own, own_text = (free_name(c, docs.columns) for c in ("text_id", "first_id", "first_text"))
+    marked = docs.withColumn(text_id, F.xxhash64(F.coalesce("text", F.lit(""))))
+    first = near_duplicates(marked, keep=(text_id,), **options).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    ids = first.select(F.col("doc_id").alias(own), F.col(text_id).alias(own_text)).distinct()
+    return marked.join(ids, F.col("doc_id").eqNullSafe(F.col(own)) & (F.col(text_id) == F.col(own_text)),
+                       "left_semi").dropDuplicates(["doc_id", text_id]).select(docs.columns)
 
 
 def duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:

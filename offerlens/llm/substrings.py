@@ -283,7 +283,8 @@ def without_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
     """The documents without passages of ``width`` words or more that a document with a smaller id holds.
 
     ``text`` is what stays; ``n_words`` counts the words before and ``spans``
-    lists the removed ranges.  Other columns stay as they are.  All passages
+    lists the removed ranges; where ``docs`` has such a column, the new one gets
+    an underscore after its name.  Other columns stay as they are.  All passages
     are judged on the input.  Repeats inside one document, or between rows with
     the same id, stay.  Rows without an id take no part and keep their text; a
     null text stays null, and has no words.
@@ -310,7 +311,8 @@ def without_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
 
     repeated = ask(beside(texts, anchors.drop("holders"), found), left_over).where("holder < doc_id") \
         .groupBy("doc_id").agg(F.collect_set("key").alias(free_name("repeated", docs.columns)))
-    kept_columns = [c for c in docs.columns if c not in ("text", "n_words", "spans")]
+    kept_columns = [c for c in docs.columns if c != "text"]
+    counted, ranges = (free_name(c, docs.columns) for c in ("n_words", "spans"))
     joined = beside(docs.select(*kept_columns, F.col("text").cast("binary").alias("text")), found, repeated)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -321,11 +323,11 @@ def without_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [*[batch.column(c) for c in kept_columns], text.cast(pa.string()),
                  pa.array([m[1] for m in made], pa.int64()), pa.array([m[2] for m in made], SPANS)],
-                names=[*kept_columns, "text", "n_words", "spans"])
+                names=[*kept_columns, "text", counted, ranges])
 
     types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name in kept_columns)
     return joined.mapInArrow(
-        run, f"{types}, text string, n_words bigint, spans array<struct<first_word:bigint,last_word:bigint>>")
+        run, f"{types}, text string, `{counted}` bigint, `{ranges}` array<struct<first_word:bigint,last_word:bigint>>")
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

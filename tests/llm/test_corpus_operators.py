@@ -297,6 +297,15 @@ def test_near_duplicates_against_all_pairs(docs):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({group[i] for i in sets})
 
 
+def test_own_columns_survive_clashing_names(spark):
+    names = ["n_words", "spans", "repeated", "found_in", "first_word", "text_id", "first_id", "first_text"]
+    text = " ".join(f"w{i}" for i in range(30))
+    rows = spark.createDataFrame([(i, f"{text} {end}") for i, end in enumerate(["", " ".join(f"v{i}" for i in range(40))])], "doc_id long, text string") \
+        .select("*", *[F.lit(c).alias(c) for c in names])
+    for made, n in ((substrings.without_repeats(rows, 13), 2), (near_duplicates.first_of_groups(rows), 2)):
+        assert [tuple(r) for r in made.select(names).collect()] == [tuple(names)] * n
+
+
 def test_main_text():
     page = f"""<!DOCTYPE html><title>t</title><nav><a>menu</a></nav><div class="cookie-notice">we use cookies</div>
       <article><h1>Head &amp; line</h1><p>Some <b>bo</b>ld text<br>here.<p>Ti.</p><script>x="</p>"</script>
