@@ -106,7 +106,9 @@ def view_spend_effect(examples: DataFrame, clean_events: DataFrame, portfolio: D
     in_order = Window.partitionBy(*group).orderBy("cents")
     other = F.when(F.col("others") > 0, F.struct("cents", "others", "other_spend"))
     below = F.last(other, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    above = F.first(other, ignorenulls=True).over(in_order.rowsBetween(1, Window.unboundedFollowing))
+    # Read downwards, as a frame that ends with the group is gone through anew for every row.
+    from_top = Window.partitionBy(*group).orderBy(F.desc("cents"))
+    above = F.last(other, ignorenulls=True).over(from_top.rowsBetween(Window.unboundedPreceding, -1))
     down, up = F.col("cents") - F.col("below.cents"), F.col("above.cents") - F.col("cents")
     takes_below = F.col("below").isNotNull() & F.coalesce(down <= up, F.lit(True))
     takes_above = F.col("above").isNotNull() & F.coalesce(up <= down, F.lit(True))

@@ -114,6 +114,13 @@ def test_viewers_are_compared_with_the_nearest_others(spark):
     assert list(map(tuple, got.collect())) == [("A", 1, 1, 9.0, 1.5, 7.5)]
 
 
+def test_similar_customers_are_found_in_running_frames(spark, log, portfolio, capsys):
+    customers = spark.createDataFrame([("a", "F", 30)], "id string, gender string, age int")
+    attribution.view_spend_effect(labeling.label_examples(log), cleaning.clean_events(log), portfolio, customers).explain()
+    plan = capsys.readouterr().out.lower()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
+
+
 def test_drift_of_numbers_and_levels(spark):
     rows = spark.createDataFrame([(1, 1.0, "a"), (1, 1.0, "a"), (1, 2.0, "b"), (1, 4.0, None),
                                   (0, 2.0, "b"), (0, 4.0, "b"), (0, 4.0, "c"), (0, 4.0, "c")],
