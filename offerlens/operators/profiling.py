@@ -49,17 +49,23 @@ def null_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per scalar column: filled values, nulls and exact distinct values."""
+    """Per scalar column: filled values, nulls and exact distinct values.
+
+    Each column is counted by its values alone, so a task holds the values of
+    one column at a time and no row is multiplied by the columns.
+    """
     out = None
     for name, df in tables.items():
-        per = {}
         for field in df.schema.fields:
             if isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
                 continue
-            c = F.col(field.name)
-            per[field.name] = [F.count(c), F.count_if(c.isNull()), F.count_distinct(c)]
-        part = _long(df, name, per, ["non_null", "nulls", "distinct_values"])
-        out = part if out is None else out.unionByName(part)
+            levels = df.groupBy(F.col(field.name).alias("level")).agg(F.count(F.lit(1)).alias("n"))
+            filled = F.col("level").isNotNull()
+            part = levels.agg(F.coalesce(F.sum(F.when(filled, F.col("n"))), F.lit(0)).alias("non_null"),
+                              F.coalesce(F.sum(F.when(~filled, F.col("n"))), F.lit(0)).alias("nulls"),
+                              F.count("level").alias("distinct_values"))
+            part = part.select(F.lit(name).alias("table_name"), F.lit(field.name).alias("column_name"), "*")
+            out = part if out is None else out.unionByName(part)
     return out
 
 

@@ -97,3 +97,11 @@ def test_null_counts_count_nan(spark):
     df = spark.createDataFrame([(float("nan"), "a"), (None, None), (1.0, "b")], "d double, s string")
     got = {r.column_name: (r.rows, r.nulls) for r in profiling.null_counts({"t": df}).collect()}
     assert got == {"d": (3, 2), "s": (3, 1)}
+
+
+def test_column_profile_counts_one_column_at_a_time(spark, capsys):
+    df = spark.createDataFrame([("a", 1.0, [1]), ("A", None, None), ("a", 2.0, [1])], "s string, x double, l array<int>")
+    got = profiling.column_profile({"t": df, "none": df.limit(0)})
+    assert sorted(map(tuple, got.collect())) == [("none", "s", 0, 0, 0), ("none", "x", 0, 0, 0), ("t", "s", 3, 0, 2), ("t", "x", 2, 1, 2)]
+    got.explain()
+    assert "Expand" not in capsys.readouterr().out
