@@ -146,7 +146,8 @@ def test_models_depend_on_rows_and_not_on_their_layout(planted):
         model = gbdt.train(partitioning.by_key(laid_out, ["received_time"], 2), settings)
         scores.append([r.p1 for r in gbdt.score(model, planted).orderBy("received_time").select("p1").collect()])
     assert scores[0] == scores[1]
-    assert [partitioning.parts_for(n) for n in (0, 1, 50_000, 50_001, 10 ** 9)] == [1, 1, 1, 2, 20_000]
+    assert [partitioning.parts_for(n) for n in (0, 1, 50_000, 50_001, 10 ** 9)] == [1, 1, 1, 2, 500]
+    assert [partitioning.parts_for(n) for n in (5_600_000, 34_000_000)] == [24, 24]
 
 
 def test_lr_report_scores_each_held_out_fold(spark, sf0001, scratch, monkeypatch):
