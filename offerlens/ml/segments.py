@@ -14,7 +14,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlens.functions.partitioning import by_key, held
+from offerlens.functions.partitioning import by_key, fits_at_once, held
 
 MEASURES = ("age", "member_since", "max_duration_view_profile", "min_duration_view_profile", "view_rate_profile",
             "avg_trx_cnt", "max_amount")
@@ -56,7 +56,7 @@ def grouped(points: DataFrame, k: int, seed: int, starts: int) -> DataFrame:
         return KMeans(k=k, seed=seed * starts + start, initMode="random", maxIter=200, tol=1e-5, weightCol="weight",
                       predictionCol="cluster").fit(laid_out)
 
-    with held(by_key(vectors, columns)) as laid_out, ThreadPoolExecutor(max_workers=4) as pool:
+    with held(by_key(vectors, columns)) as laid_out, ThreadPoolExecutor(max_workers=fits_at_once(points.count(), 4)) as pool:
         models = list(pool.map(fit, range(starts)))
     # A run that lost a cluster on the way has fewer segments than asked for.
     best = min(models, key=lambda m: (m.summary.clusterSizes.count(0), m.summary.trainingCost))

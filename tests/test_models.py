@@ -148,6 +148,7 @@ def test_models_depend_on_rows_and_not_on_their_layout(planted):
     assert scores[0] == scores[1]
     assert [partitioning.parts_for(n) for n in (0, 1, 50_000, 50_001, 10 ** 9)] == [1, 1, 1, 2, 500]
     assert [partitioning.parts_for(n) for n in (5_600_000, 34_000_000)] == [24, 24]
+    assert [partitioning.fits_at_once(n, 8) for n in (0, 500_000, 5_000_000, 34_000_000)] == [8, 8, 4, 1]
 
 
 def test_lr_report_scores_each_held_out_fold(spark, sf0001, scratch, monkeypatch):
