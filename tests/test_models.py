@@ -80,6 +80,34 @@ def test_lr_cross_validation_picks_a_candidate(spark, planted):
     assert model.coefficients.size == 3
 
 
+def test_lr_cross_validation_shares_its_passes(spark, planted):
+    def last_job() -> int:
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+
+    planted.count()
+    before = last_job()
+    assert logistic.fold_scores(planted).count() == 50
+    assert last_job() - before < 80
+
+
+@pytest.mark.parametrize("widest", [500, 2])
+def test_lr_cross_validation_matches_separate_fits(spark, monkeypatch, widest):
+    # Invented rows: x1 is never 0, x2 is 1 in few rows, x3 is constant, and fold 4 is empty.
+    monkeypatch.setattr(logistic, "WIDEST", widest)
+    rng = np.random.default_rng(7)
+    rows = [(i % 4, int(rng.random() < 0.3 + 0.4 * (i % 20 == 0)), 50 + 9 * float(rng.normal()), float(i % 20 == 0), 3.0)
+            for i in range(800)]
+    df = spark.createDataFrame(rows, "fold int, label int, x1 double, x2 double, x3 double")
+    frame = VectorAssembler(inputCols=["x1", "x2", "x3"], outputCol="features").transform(df).cache()
+    got = {(r.fold, r.c): (r.log_loss, r.rows) for r in logistic.fold_scores(frame, candidates=(0.01, 1.0)).collect()}
+    assert len(got) == 10 and got[4, 1.0] == (None, 0)
+    for fold, c in ((0, 0.01), (3, 1.0)):
+        model = logistic.estimator(c, 600).setTol(1e-12).fit(frame.where(F.col("fold") != fold))
+        scored = logistic.score(model, frame.where(F.col("fold") == fold))
+        row = evaluation.normalized_entropy(scored, prob_col="p1").first()
+        assert got[fold, c] == (pytest.approx(row.log_loss, rel=1e-5), 200)
+
+
 def test_lr_matches_a_direct_fit(spark):
     # Invented rows for a one-feature logistic fit checked by Newton's method.
     rng = np.random.default_rng(5)
