@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from offerlens.functions import partitioning
-from offerlens.ml import evaluation, gbdt, logistic, tuning
+from offerlens.ml import boosting, evaluation, gbdt, logistic, tuning
 from offerlens.operators import sampling
 from offerlens.plans import modeling
 
@@ -71,6 +71,32 @@ def test_cv_curve_matches_final_model_log_loss(spark, planted):
     assert losses[-1] / 2 == pytest.approx(row.log_loss, rel=1e-6)
 
 
+def test_tree_fits_share_their_passes_and_go_on_where_they_stopped(spark, planted):
+    def last_job() -> int:
+        return max(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+
+    settings = {i: gbdt.GBTSettings(rounds=4, depth=depth, subsample=0.5, min_leaf_rows=5) for i, depth in enumerate((2, 3, 3, 3))}
+    alone, models = gbdt.cv_curve(planted, settings[1])
+    before = last_job()
+    with boosting.side_by_side(planted, gbdt.cv_fits(settings), "fold") as fits:
+        short = gbdt.cv_curves(fits, dict.fromkeys(settings, 2))
+        longer = gbdt.cv_curves(fits, {1: 4})
+    assert last_job() - before < 30  # for 20 fits, each of them with a job for each level of its trees
+    assert [len(curve) for curve in short.values()] == [2] * 4
+    assert longer[1] == pytest.approx(alone) and short[1] == pytest.approx(alone[:2])
+    held = [m.evaluateEachIteration(planted.where(F.col("fold") == f)) for f, m in enumerate(models)]
+    entropy = [gbdt._entropy(planted.where(F.col("fold") == f).agg(F.avg("label")).first()[0]) for f in range(5)]
+    assert alone == pytest.approx([sum(h[i] / 2 / e for h, e in zip(held, entropy)) / 5 for i in range(4)], rel=1e-5)
+
+
+def test_saved_trees_score_as_before(spark, planted, scratch):
+    model = gbdt.train(planted, gbdt.GBTSettings(rounds=3, depth=3))
+    model.write().save(f"{scratch}/trees")
+    scores = [[r.p1 for r in gbdt.score(m, planted).orderBy("received_time").select("p1").collect()]
+              for m in (model, boosting.BoostedTrees.load(f"{scratch}/trees"))]
+    assert scores[0] == scores[1] and len(set(scores[0])) > 3
+
+
 def test_lr_cross_validation_picks_a_candidate(spark, planted):
     scores = logistic.fold_scores(planted, candidates=(0.01, 1.0), parallelism=4)
     assert scores.count() == 10
