@@ -3,23 +3,32 @@
 Customers with equal measures are one weighted point, so they share a segment.
 Single runs of k-means can end in a poor grouping.  Several are made from
 random starts, and the one with the lowest sum of squared distances counts.
+With many points these runs only look for good first centres, on some of the
+points; k-means then goes on from there over all of them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlens.functions.partitioning import by_key, fits_at_once, held
+from offerlens.ml.blocks import held_blocks, total
 
 MEASURES = ("age", "member_since", "max_duration_view_profile", "min_duration_view_profile", "view_rate_profile",
             "avg_trx_cnt", "max_amount")
 #: Decimals of a standardized measure: sums that Spark adds up in another order must not make another point.
 DECIMALS = 9
+#: Points that the runs from random starts look at; all points, if there are no more.
+START_POINTS = 50_000
+#: k-means over all points ends when a pass moves no centre further than this, in standard deviations.
+STILL = 1e-3
 
 
 def measures(customer_features: DataFrame) -> DataFrame:
@@ -48,19 +57,57 @@ def standardized(rows: DataFrame) -> DataFrame:
 
 
 def grouped(points: DataFrame, k: int, seed: int, starts: int) -> DataFrame:
-    """``points`` (z columns and ``weight``) with their ``cluster``, of the best of ``starts`` runs."""
+    """``points`` (z columns and ``weight``) with their ``cluster``: k-means from the best of ``starts`` random starts."""
     columns = [f"z_{m}" for m in MEASURES]
     vectors = VectorAssembler(inputCols=columns, outputCol="features").transform(points)
+    n = points.count()
+    every = -(-n // START_POINTS)
+    some = vectors.where(F.pmod(F.xxhash64(*columns), F.lit(every)) == 0) if every > 1 else vectors
 
     def fit(start: int):
         return KMeans(k=k, seed=seed * starts + start, initMode="random", maxIter=200, tol=1e-5, weightCol="weight",
                       predictionCol="cluster").fit(laid_out)
 
-    with held(by_key(vectors, columns)) as laid_out, ThreadPoolExecutor(max_workers=fits_at_once(points.count(), 4)) as pool:
+    with held(by_key(some, columns)) as laid_out, ThreadPoolExecutor(max_workers=fits_at_once(min(n, START_POINTS), 4)) as pool:
         models = list(pool.map(fit, range(starts)))
     # A run that lost a cluster on the way has fewer segments than asked for.
     best = min(models, key=lambda m: (m.summary.clusterSizes.count(0), m.summary.trainingCost))
-    return best.transform(vectors).select(*columns, "weight", "cluster")
+    if every == 1:
+        return best.transform(vectors).select(*columns, "weight", "cluster")
+    centres = settled(points.select(F.array(*columns), F.col("weight").cast("double")), np.array(best.clusterCenters()))
+    return points.select(*columns, "weight", nearest(columns, centres).alias("cluster"))
+
+
+def _squares(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return (centres ** 2).sum(axis=1) - 2 * x @ centres.T
+
+
+def settled(points: DataFrame, centres: np.ndarray, most: int = 200) -> np.ndarray:
+    """Where ``centres`` end when k-means goes on from them over all ``points`` (an array and a weight)."""
+    def sums(at: np.ndarray) -> Callable:
+        def part(block: tuple) -> np.ndarray:
+            x, weight = block
+            own = np.zeros((len(x), len(at)))
+            own[np.arange(len(x)), _squares(x, at).argmin(axis=1)] = weight
+            return own.T @ np.column_stack([x, np.ones(len(x))])
+        return part
+
+    with held_blocks(points, lambda *block: block) as blocks:
+        for _ in range(most):
+            found = total(blocks, sums(centres))
+            # A centre that no point is nearest to stays where it is.
+            moved = np.where(found[:, -1:] > 0, found[:, :-1] / np.maximum(found[:, -1:], 1), centres)
+            step, centres = np.abs(moved - centres).max(), np.round(moved, DECIMALS)
+            if step < STILL:
+                break
+    return centres
+
+
+def nearest(columns: list[str], centres: np.ndarray) -> Column:
+    """The number of the centre nearest to a row."""
+    squares = [sum((F.col(c) - F.lit(float(v))) * (F.col(c) - F.lit(float(v))) for c, v in zip(columns, centre, strict=True))
+               for centre in centres]
+    return F.array_min(F.array(*[F.struct(s.alias("square"), F.lit(i).alias("at")) for i, s in enumerate(squares)]))["at"]
 
 
 def segments(points: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
+from offerlens.ml import segments
 from offerlens.ml.segments import MEASURES
 from offerlens.plans.feature_build import FeatureBuild
 from offerlens.plans.segmentation import customer_segments
@@ -36,7 +37,9 @@ def test_no_customers_or_one_point(spark, scratch, rows):
     assert sorted(map(tuple, found)) == [(r[0], 1, 0.0) for r in rows]
 
 
-def test_segments_are_close_to_the_best_and_repeatable(spark, scratch, sf001):
+@pytest.mark.parametrize("start_points", [segments.START_POINTS, 500])
+def test_segments_are_close_to_the_best_and_repeatable(spark, scratch, sf001, monkeypatch, start_points):
+    monkeypatch.setattr(segments, "START_POINTS", start_points)
     features = FeatureBuild(spark, sf001, TableStore(spark, f"{scratch}/build")).customer_features
     store = TableStore(spark, f"{scratch}/segments")
     found = {r.id: (r.segment, r.distance) for r in customer_segments(features, store).collect()}
