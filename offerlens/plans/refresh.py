@@ -48,7 +48,7 @@ class SavedHistory:
         self.customers = cleaning.clean_customers(profiles)
 
     def _customer_features(self, customers: DataFrame, examples: DataFrame, events: DataFrame) -> DataFrame:
-        amounts = features.point_in_time_amounts(events, splitting.cutoffs_of(examples))
+        amounts = features.largest_amounts(events, splitting.cutoffs_of(examples))
         return features.customer_features(customers, splitting.training_rows(examples), amounts)
 
     def _publish(self, events: list[str], examples: str, customers: DataFrame, **others: list[str]) -> None:

@@ -41,7 +41,7 @@ class Releases:
     def write(self, df: DataFrame, name: str) -> str:
         """Writes ``df`` to a new folder for table ``name``, which no release names yet."""
         folder = f"{name}/{uuid.uuid4().hex}"
-        df.write.parquet(f"{self.root}/{folder}")
+        df.write.option("compression", "zstd").parquet(f"{self.root}/{folder}")
         self._written.append(folder)
         return folder
 

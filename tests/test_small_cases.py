@@ -105,3 +105,10 @@ def test_column_profile_counts_one_column_at_a_time(spark, capsys):
     assert sorted(map(tuple, got.collect())) == [("none", "s", 0, 0, 0), ("none", "x", 0, 0, 0), ("t", "s", 3, 0, 2), ("t", "x", 2, 1, 2)]
     got.explain()
     assert "Expand" not in capsys.readouterr().out
+
+
+def test_largest_amounts_leave_out_events_without_an_amount(spark):
+    events = spark.createDataFrame([("a", 1, 5.0), ("a", 2, 7.0), ("a", 9, 8.0), ("a", 1, None), ("b", 1, None)],
+                                   "person string, time bigint, amount double")
+    cutoffs = spark.createDataFrame([("a", 2.5), ("b", 2.5)], "person string, cutoff double")
+    assert [tuple(r) for r in features.largest_amounts(events, cutoffs).collect()] == [("a", 7.0)]
