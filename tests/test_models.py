@@ -215,3 +215,13 @@ def test_lr_report_scores_each_held_out_fold(spark, sf0001, scratch, monkeypatch
     loss = -sum(math.log(r.p1 if r.label else 1 - r.p1) for r in scored) / len(scored)
     p = rows.agg(F.avg("label")).first()[0]
     assert got[2, 1.0] == pytest.approx(loss / -(p * math.log(p) + (1 - p) * math.log(1 - p)), rel=1e-4)
+
+
+def test_trees_count_only_nodes_that_can_still_be_split():
+    codes = np.array([[0, 1, 2, 3], [5, 5, 6, 6]], np.uint8)
+    feature, cut = np.zeros(3, np.int16), np.array([1, boosting.NO_CUT, 2], np.uint8)
+    block = (np.zeros(4, np.int8), codes, {0: np.array([1, 2, 3, 4], np.int32)})
+    ((_, sums),) = boosting._histograms({0: (feature, cut, -1, np.array([False, True]))}, 1)([block])
+    assert sums.shape == (2, 2, boosting.BINS)
+    assert sums[0, 0].tolist() == [0, 0, 1, 1] + [0] * (boosting.BINS - 4)
+    assert sums[1, 1, 6] == 7 and sums[1].sum() == 14
